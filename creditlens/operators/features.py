@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.config import ACTION_NAMES, ACTIONS, FEATURE_NAMES, RATIO_CAP
+from creditlens.config import ACTION_NAMES, ACTIONS, COUNT_COLUMNS, FEATURE_NAMES, RATIO_CAP, USD_COLUMNS
 from creditlens.functions import (
     at_least,
     at_most,
@@ -94,24 +94,61 @@ def usd_by_action(tx: DataFrame) -> DataFrame:
     )
 
 
+# Most distinct action values a discovered pivot turns into columns (as Spark's
+# own pivot limit); beyond it the long form ``usd_by_action`` is the right shape.
+MAX_PIVOT_VALUES = 10_000
+
+
+def discovered_actions(tx: DataFrame, max_values: int = MAX_PIVOT_VALUES) -> list[str]:
+    """The distinct non-null action values of keyed rows, sorted (one small job)."""
+    found = (
+        drop_null_keys(tx, (WALLET, "action")).select("action").distinct().limit(max_values + 1).collect()
+    )
+    if len(found) > max_values:
+        raise ValueError(f"more than {max_values} distinct actions; use usd_by_action instead")
+    return sorted(r.action for r in found)
+
+
+def _unique_names(values: Sequence[str]) -> list[str]:
+    """Column names for ``values``, suffixed where they clash ignoring case.
+
+    Recognised action spellings keep their plain name; variants get the suffix.
+    """
+    seen: set[str] = set()
+    names: dict[str, str] = {}
+    for v in sorted(values, key=lambda v: (v not in ACTION_NAMES, v)):
+        name, k = v, 2
+        while name.lower() in seen:
+            name, k = f"{v}_{k}", k + 1
+        seen.add(name.lower())
+        names[v] = name
+    return [names[v] for v in values]
+
+
 def usd_pivot(tx: DataFrame, actions: Sequence[str] | None = ACTION_NAMES) -> DataFrame:
     """USD totals per wallet, one column per action, 0 where a wallet has none.
 
     With the recognised actions (the default) the columns are named
     ``total_<action>_usd`` as in the feature table. ``actions=None`` discovers
-    the action values in the data (one extra job) and names columns by the raw
-    action text.
+    the action values in the data (one extra job) and names each column by
+    the raw action text (suffixed ``_2``, ``_3``... where two values differ
+    only in case). Rows with a null wallet or action are left out; a wallet
+    appears when it has at least one row with a non-null action.
     """
-    keyed = drop_null_keys(tx, (WALLET, "action")).select(
-        WALLET, "action", nan_to_null(F.col("amountUSD")).alias("amountUSD")
-    )
-    grouped = keyed.groupBy(WALLET)
-    wide = (grouped.pivot("action") if actions is None else grouped.pivot("action", list(actions))).agg(
-        F.sum("amountUSD")
-    )
-    value_cols = [c for c in wide.columns if c != WALLET]
-    names = dict(zip(ACTION_NAMES, (u for _, _, u in ACTIONS))) if actions is not None else {}
-    return name_totals(wide.fillna(0.0, subset=value_cols), names)
+    keyed = drop_null_keys(tx, (WALLET, "action"))
+    if actions is None:
+        values = discovered_actions(tx)
+        names = _unique_names(values)
+    else:
+        values = list(actions)
+        feature_names = dict(zip(ACTION_NAMES, USD_COLUMNS))
+        names = [feature_names.get(v, v) for v in values]
+    usd = nan_to_null(F.col("amountUSD"))
+    totals = [
+        F.coalesce(F.sum(F.when(F.col("action") == F.lit(v), usd)), F.lit(0.0)).alias(n)
+        for v, n in zip(values, names)
+    ]
+    return keyed.groupBy(WALLET).agg(*totals)
 
 
 def name_totals(wide: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -139,33 +176,90 @@ def attach_totals(activity: DataFrame, totals: DataFrame) -> DataFrame:
     return fill_zero(activity.join(totals.select(WALLET, *usd), WALLET, "left"), usd)
 
 
-def aggregate_wallets(tx: DataFrame) -> DataFrame:
+def aggregate_wallets(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The fused per-wallet aggregate: activity, counts and USD totals in one pass."""
-    return drop_null_keys(tx).groupBy(WALLET).agg(*_activity_exprs(), *_count_exprs(), *_usd_exprs())
+    return (
+        drop_null_keys(tx)
+        .groupBy(*by, WALLET)
+        .agg(*_activity_exprs(), *_count_exprs(), *_usd_exprs())
+    )
+
+
+# Columns of a wallet partial: everything of the aggregate except the distinct
+# hash count, which is not additive and is kept as (wallet, txHash) pairs.
+PARTIAL_COLUMNS = (
+    "first_transaction_date",
+    "last_transaction_date",
+    *COUNT_COLUMNS,
+    *USD_COLUMNS,
+)
+
 
+def wallet_partials(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Additive per-wallet aggregates of a slice of the log (no distinct count).
 
-def derive_features(agg: DataFrame) -> DataFrame:
-    """Aggregated wallet rows to the 19-column feature table."""
+    Partials of disjoint slices combine with ``combine_partials`` into the
+    partials of their union; this is what incremental and per-period jobs use.
+    """
+    return (
+        drop_null_keys(tx)
+        .groupBy(*by, WALLET)
+        .agg(
+            F.min("timestamp").alias("first_transaction_date"),
+            F.max("timestamp").alias("last_transaction_date"),
+            *_count_exprs(),
+            *_usd_exprs(),
+        )
+    )
+
+
+def combine_partials(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge partial rows of the same wallet: counts and sums add, dates take min and max."""
+    return parts.groupBy(*by, WALLET).agg(
+        F.min("first_transaction_date").alias("first_transaction_date"),
+        F.max("last_transaction_date").alias("last_transaction_date"),
+        *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
+        *[F.sum(u).alias(u) for u in USD_COLUMNS],
+    )
+
+
+def hash_pairs(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct (wallet, txHash) pairs with a non-null hash."""
+    return (
+        drop_null_keys(tx, (WALLET, "txHash"))
+        .select(*by, WALLET, "txHash")
+        .distinct()
+    )
+
+
+def derive_features(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Aggregated wallet rows to the 19-column feature table (plus ``by`` keys first)."""
     usd = {u: F.coalesce(F.col(u), F.lit(0.0)) for _, _, u in ACTIONS}
     days = at_least(elapsed_days(F.col("first_transaction_date"), F.col("last_transaction_date")), 1)
     ratio = at_most(
         finite_or_zero(guarded_ratio(usd["total_borrow_usd"], usd["total_repay_usd"])), RATIO_CAP
     )
+    total = F.coalesce(F.col("total_transactions"), F.lit(0)).cast("bigint")
     return agg.select(
+        *by,
         WALLET,
-        F.col("total_transactions").cast("bigint").alias("total_transactions"),
+        total.alias("total_transactions"),
         "first_transaction_date",
         "last_transaction_date",
-        *[F.col(c).cast("bigint").alias(c) for _, c, _ in ACTIONS],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for _, c, _ in ACTIONS],
         *[usd[u].alias(u) for _, _, u in ACTIONS],
         days.cast("bigint").alias("activity_duration_days"),
-        daily_rate(F.col("total_transactions"), days).alias("avg_daily_transactions"),
+        daily_rate(total, days).alias("avg_daily_transactions"),
         (usd["total_deposit_usd"] - usd["total_redeem_usd"]).alias("net_flow_usd"),
         ratio.alias("borrow_to_repay_ratio"),
-        occurred(F.col("liquidation_count")).alias("liquidation_flag"),
-    ).select(*FEATURE_NAMES)
+        occurred(F.coalesce(F.col("liquidation_count"), F.lit(0))).alias("liquidation_flag"),
+    ).select(*by, *FEATURE_NAMES)
 
 
-def wallet_features(tx: DataFrame) -> DataFrame:
-    """Typed transactions to the 19-column wallet feature table (one row per wallet)."""
-    return derive_features(aggregate_wallets(tx))
+def wallet_features(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Typed transactions to the 19-column wallet feature table (one row per wallet).
+
+    With ``by``, one feature table per value of the ``by`` columns (for
+    example a cut-off date), each wallet keyed by ``(*by, userWallet)``.
+    """
+    return derive_features(aggregate_wallets(tx, by), by)

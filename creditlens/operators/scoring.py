@@ -53,12 +53,13 @@ def feature_bounds(df: DataFrame, features: Iterable[str], by: Sequence[str] = (
 def with_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row its population's bounds.
 
-    ``bounds`` holds one row per population; with no ``by`` it is exactly one
-    row, so it is broadcast. Otherwise the join is left to adaptive execution,
-    which broadcasts it once its runtime size is known to be small.
+    ``bounds`` holds one row per population. Populations are enumerated by the
+    caller (scorecards of a table, a list of cut-off dates), so the bounds
+    table is small by construction and is broadcast: a shuffle join on a
+    handful of population keys would send each whole population to one task.
     """
     if by:
-        return df.join(bounds, list(by))
+        return df.join(F.broadcast(bounds), list(by))
     return df.withColumn(_POP, F.lit(0)).join(
         F.broadcast(bounds.withColumn(_POP, F.lit(0))), _POP
     ).drop(_POP)

@@ -49,7 +49,9 @@ def strict_prepare_violations(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def json_scan(spark: SparkSession, table_dir: str) -> DataFrame:
     """Decodable records of the JSON-lines export in the declared scan schema."""
-    return scan_lines(read_export_lines(spark, table_dir))
+    return scan_lines(read_export_lines(spark, table_dir)).select(
+        "line_no", "_id", WALLET, "txHash", "timestamp", "action", "actionData", "createdAt", "updatedAt"
+    )
 
 
 def object_id(spark: SparkSession, table_dir: str) -> DataFrame:

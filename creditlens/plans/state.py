@@ -1,0 +1,161 @@
+"""Incrementally maintained tables: a state table plus the pairs already counted.
+
+Without a transactional table format, each update writes a new *version*
+folder (``v<version>-<uuid>``) holding the full state table and the new
+distinct-count pairs the update added, then appends one row to a commit log
+(``_commits``). Readers use the latest committed version; an update that
+failed before its commit row is invisible. Nothing is overwritten or deleted,
+so a retried update (a replayed micro-batch, say) simply commits another
+folder for the same version and readers pick one of them.
+
+The state table of an update is ``merge(previous_state, batch, new_pair_counts)``
+where ``new_pair_counts`` counts, per state key, the batch's distinct pairs
+not in any earlier version: this is how distinct counts (transactions per
+wallet, wallets per day) stay exact across updates.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Merge = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Version:
+    version: int
+    folder: str
+
+
+class IncrementalTable:
+    """A versioned state table with exactly counted distinct pairs.
+
+    ``key`` names the state key columns, ``pairs`` builds the distinct pair
+    rows (key columns plus the counted value) of a batch, and ``merge`` folds a
+    batch into the previous state. ``record_keys`` optionally names batch
+    columns identifying input records (such as ``source_file, line_no``);
+    records already applied are skipped, so applying a batch twice is a no-op.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        pairs: Callable[[DataFrame], DataFrame],
+        merge: Merge,
+    ) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.pairs = pairs
+        self.merge = merge
+
+    # ------------------------------------------------------------ versions
+
+    def _commits(self) -> list[Version]:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return []
+        chosen: dict[int, str] = {}
+        for r in rows:
+            if r.version not in chosen or r.folder < chosen[r.version]:
+                chosen[r.version] = r.folder
+        return [Version(v, chosen[v]) for v in sorted(chosen)]
+
+    def latest(self, before: int | None = None) -> Version | None:
+        """The latest committed version (below ``before`` if given)."""
+        versions = [v for v in self._commits() if before is None or v.version < before]
+        return versions[-1] if versions else None
+
+    def has_version(self, version: int) -> bool:
+        return any(v.version == version for v in self._commits())
+
+    def state(self, version: Version | None = None) -> DataFrame | None:
+        """The state table of ``version`` (default: the latest), or None if there is none."""
+        v = version or self.latest()
+        return None if v is None else self.spark.read.parquet(f"{v.folder}/state")
+
+    def _chain(self, upto: Version | None, part: str) -> DataFrame | None:
+        if upto is None:
+            return None
+        folders = [f"{v.folder}/{part}" for v in self._commits() if v.version <= upto.version]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    # ------------------------------------------------------------ updates
+
+    def apply(
+        self, batch: DataFrame, version: int, record_keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Fold ``batch`` into the latest state below ``version`` and commit ``version``.
+
+        Returns the new state table read back. If ``version`` is already
+        committed, nothing is recomputed and that version's state is returned.
+        """
+        if self.has_version(version):
+            return self.state(next(v for v in self._commits() if v.version == version))
+        base = self.latest(before=version)
+        keys = list(record_keys)
+        if keys:
+            # Records are identified by the JSON text of their key columns.
+            batch = batch.withColumn("_record", F.to_json(F.struct(*[F.col(k) for k in keys])))
+            applied = self._chain(base, "records")
+            if applied is not None:
+                batch = batch.join(applied, "_record", "left_anti")
+        # The batch feeds three writes; keep it rather than re-reading its source.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        new_pairs = self.pairs(batch)
+        known = self._chain(base, "pairs")
+        if known is not None:
+            new_pairs = new_pairs.join(known, new_pairs.columns, "left_anti")
+        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+        # Pairs first: the new state's counts are computed from the written pairs.
+        new_pairs.write.mode("errorifexists").parquet(f"{folder}/pairs")
+        written_pairs = self.spark.read.parquet(f"{folder}/pairs")
+        counts = written_pairs.groupBy(*self.key).agg(F.count("*").alias("_new_hashes"))
+        state = self.merge(self.state(base), batch.drop("_record"), counts)
+        state.write.mode("errorifexists").parquet(f"{folder}/state")
+        records = batch.select("_record") if keys else self.spark.createDataFrame([], "_record string")
+        records.write.mode("errorifexists").parquet(f"{folder}/records")
+        commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        batch.unpersist()
+        return self.spark.read.parquet(f"{folder}/state")
+
+
+class SnapshotTable:
+    """Whole-table snapshots under ``root``; the latest committed one is current.
+
+    Used for tables that are replaced as a whole on each update, such as
+    population-relative scores.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def latest(self) -> DataFrame | None:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return None
+        if not rows:
+            return None
+        top = max(rows, key=lambda r: (r.version, r.folder))
+        return self.spark.read.parquet(top.folder)
+
+    def replace(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as the snapshot of ``version`` and commit it."""
+        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return self.spark.read.parquet(folder)
