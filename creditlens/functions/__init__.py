@@ -5,6 +5,9 @@ Spark's own expressions, so they run inside whole-stage code generation.
 """
 
 from creditlens.functions.json import (
+    field_text,
+    has_key,
+    json_fields,
     json_map,
     object_id,
     payload_has,
@@ -35,8 +38,11 @@ __all__ = [
     "elapsed_days",
     "epoch_time",
     "finite_or_zero",
+    "field_text",
     "format_score",
     "guarded_ratio",
+    "has_key",
+    "json_fields",
     "json_map",
     "nan_to_null",
     "object_id",

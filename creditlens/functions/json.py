@@ -1,10 +1,15 @@
 """Unwrapping the JSON text fields of an exported record.
 
-A nested field is parsed once into ``map<string,string>``: the map is null
-when the text is null, not a JSON object or undecodable, and a key that holds
-JSON null maps to a null value, so key presence and explicit nulls stay
-distinguishable. Non-string values (numbers, nested objects) arrive as their
-JSON text.
+Two parsings are used:
+
+* ``json_fields`` parses only the named keys into a struct of strings. It is
+  the fast path (no map is built) used on every row by preparation. A text
+  that is not a JSON object gives all-null fields.
+* ``json_map`` parses every key into ``map<string,string>``: null when the
+  text is not a JSON object, and a key holding JSON null maps to a null value,
+  so key presence stays visible. Validation reports use it.
+
+In both, non-string values (numbers, nested objects) arrive as their JSON text.
 """
 
 from __future__ import annotations
@@ -26,9 +31,24 @@ def json_map(text: Column | str) -> Column:
     return F.from_json(_col(text), _MAP)
 
 
+def json_fields(text: Column | str, keys: list[str] | tuple[str, ...]) -> Column:
+    """The named top-level keys of a JSON object as a struct of strings.
+
+    A key that is absent or holds JSON null, and every key of a text that is
+    not a JSON object, is null.
+    """
+    schema = ", ".join(f"`{k}` string" for k in keys)
+    return F.from_json(_col(text), schema)
+
+
+def has_key(text: Column | str, key: str) -> Column:
+    """True when ``text`` is a JSON object holding ``key`` (also with a null value)."""
+    return F.coalesce(F.array_contains(F.json_object_keys(_col(text)), F.lit(key)), F.lit(False))
+
+
 def object_id(text: Column | str) -> Column:
     """The ``$oid`` of an ``{"$oid": ...}`` object; null when absent or not an object."""
-    return json_map(text)["$oid"]
+    return json_fields(text, ["$oid"])["$oid"]
 
 
 def wrapped_date(text: Column | str) -> Column:
@@ -37,7 +57,7 @@ def wrapped_date(text: Column | str) -> Column:
     Null when the field is null, not an object, has no ``$date`` or the value
     does not parse.
     """
-    return F.try_to_timestamp(json_map(text)["$date"])
+    return F.try_to_timestamp(json_fields(text, ["$date"])["$date"])
 
 
 def strict_number(text: Column) -> Column:
@@ -60,8 +80,22 @@ def payload_number(payload: Column, key: str) -> Column:
 
 
 def payload_text(payload: Column, key: str, default: str = UNKNOWN_SYMBOL) -> Column:
-    """``payload[key]`` exactly as given (null and empty kept); ``default`` when
-    the key is absent or the payload is not an object."""
+    """``payload[key]`` of a parsed map exactly as given (null and empty kept);
+    ``default`` when the key is absent or the payload is not an object."""
     return F.when(F.coalesce(payload_has(payload, key), F.lit(False)), payload[key]).otherwise(
         F.lit(default)
     )
+
+
+def field_text(fields: Column, text: Column | str, key: str, default: str = UNKNOWN_SYMBOL) -> Column:
+    """Like ``payload_text`` for a ``json_fields`` struct parsed from ``text``.
+
+    A null field means the key is absent or holds JSON null; only then is the
+    text's key list consulted to tell the two apart.
+    """
+    value = fields[key]
+    return (
+        F.when(value.isNotNull(), value)
+        .when(has_key(text, key), F.lit(None).cast("string"))
+        .otherwise(F.lit(default))
+    )

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import (
     epoch_time,
+    field_text,
+    json_fields,
     json_map,
+    object_id,
     payload_has,
     payload_number,
-    payload_text,
     strict_number,
     usd_value,
     wrapped_date,
 )
 
+# The payload keys preparation reads.
+PAYLOAD_KEYS = ("amount", "assetSymbol", "assetPriceUSD")
+
 
 class StrictPreparationError(ValueError):
     """Raised when strict preparation finds records it must reject."""
@@ -52,12 +57,13 @@ def prepare(raw: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -
         F.col("createdAt"),
         F.col("updatedAt"),
         F.col("logId"),
-        json_map("actionData").alias("_payload"),
+        F.col("actionData"),
+        json_fields("actionData", PAYLOAD_KEYS).alias("_payload"),
     )
     amount = payload_number(F.col("_payload"), "amount")
     price = payload_number(F.col("_payload"), "assetPriceUSD")
     return parsed.select(
-        json_map("_id")["$oid"].alias("_id"),
+        object_id("_id").alias("_id"),
         "userWallet",
         "txHash",
         epoch_time(F.col("timestamp")).alias("timestamp"),
@@ -65,7 +71,7 @@ def prepare(raw: DataFrame, strict: bool = False, carry: tuple[str, ...] = ()) -
         wrapped_date("createdAt").alias("createdAt"),
         wrapped_date("updatedAt").alias("updatedAt"),
         amount.alias("amount"),
-        payload_text(F.col("_payload"), "assetSymbol").alias("assetSymbol"),
+        field_text(F.col("_payload"), "actionData", "assetSymbol").alias("assetSymbol"),
         price.alias("assetPriceUSD"),
         usd_value(amount, price).alias("amountUSD"),
         "logId",

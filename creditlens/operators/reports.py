@@ -8,12 +8,10 @@ over distinct score values.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from creditlens.config import (
@@ -47,7 +45,8 @@ def score_band(score: Column, include_upper: bool = False) -> Column:
 
 def band_label(band: Column) -> Column:
     """The report label of a band number (``0-100``, ``101-200``, ...)."""
-    return F.element_at(F.array(*[F.lit(x) for x in BAND_LABELS]), band)
+    labels = F.array(*[F.lit(x) for x in BAND_LABELS])
+    return F.when(band.between(1, BAND_COUNT), F.element_at(labels, band))
 
 
 def with_band(scored: DataFrame, include_upper: bool = False) -> DataFrame:
@@ -150,66 +149,33 @@ def cohort_profile(
     )
 
 
-def _prefix_schema(group_cols: Sequence[str], value_type: T.DataType, key_schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [key_schema[g] for g in group_cols]
-        + [
-            T.StructField("_value", value_type),
-            T.StructField("_n", T.LongType()),
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("_local_below", T.LongType()),
-        ]
-    )
-
-
-def _local_prefix(group_cols: Sequence[str]):
-    """Exclusive running count per group within one range partition (rows arrive sorted)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = list(pdf[list(group_cols)].itertuples(index=False, name=None)) if group_cols else [()] * len(pdf)
-            out = []
-            for k, n in zip(keys, pdf["_n"].tolist()):
-                seen = carry.get(k, 0)
-                out.append(seen)
-                carry[k] = seen + n
-            yield pdf.assign(_local_below=pd.Series(out, dtype="int64", index=pdf.index))
-
-    return run
-
-
 def count_below(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``below``: rows of the same group whose ``value`` is strictly smaller.
 
-    Ties share the count. Runs fully distributed: rows collapse to distinct
-    (group, value) pairs with multiplicities, the pairs are range-partitioned
-    and sorted, each task computes a running count, and per-task totals (one
-    row per task and group) give each task's offset.
+    Ties share the count. Runs distributed without an unpartitioned window:
+
+    1. rows collapse to distinct (group, value) pairs with multiplicities, so
+       a value shared by a third of all rows is one row here;
+    2. the pairs are range-partitioned on (group, value), giving balanced,
+       ordered slices; each slice keeps its partition number;
+    3. a window per (slice, group) gives the running count inside the slice;
+    4. per-slice totals (one row per slice and group, a small table) give each
+       slice's offset, which is added back.
     """
     groups = list(group_cols)
     distinct = df.groupBy(*groups, value).agg(F.count("*").alias("_n")).withColumnRenamed(value, "_value")
-    ranged = (
-        distinct.repartitionByRange(*groups, "_value")
-        .sortWithinPartitions(*groups, "_value")
-        .withColumn("_pid", F.spark_partition_id())
+    sliced = distinct.repartitionByRange(*groups, "_value").withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", *groups).orderBy("_value").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = sliced.withColumn("_local_below", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
+    totals = sliced.groupBy("_slice", *groups).agg(F.sum("_n").alias("_total"))
+    before_slice = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (slice, group): bounded by the number of slices times groups.
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before_slice), F.lit(0))).drop(
+        "_total"
     )
-    schema = _prefix_schema(groups, distinct.schema["_value"].dataType, distinct.schema)
-    local = ranged.select(*groups, "_value", "_n", "_pid").mapInPandas(_local_prefix(groups), schema)
-    totals = local.groupBy("_pid", *groups).agg(F.sum("_n").alias("_total"))
-    # One row per (task, group): small; ordered within each group by task id.
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_total").over(
-                Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_total")
-    below = local.join(offsets, ["_pid", *groups]).select(
+    below = local.join(F.broadcast(offsets), ["_slice", *groups]).select(
         *groups,
         F.col("_value").alias(value),
         (F.col("_offset") + F.col("_local_below")).cast("bigint").alias("below"),

@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 from creditlens.config import DEFAULT_CARD, FEATURE_NAMES, INSIGHT_COLUMNS
 from creditlens.functions import (
     epoch_time,
-    json_map,
+    field_text,
+    json_fields,
     payload_number,
-    payload_text,
     usd_value,
     wrapped_date,
 )
+from creditlens.functions import object_id as object_id_of
 from creditlens.operators import features as feat
 from creditlens.operators import reports, scoring
-from creditlens.operators.prepare import prepare, violations
+from creditlens.operators.prepare import PAYLOAD_KEYS, prepare, violations
 from creditlens.session import materialize, new_table_path, write_table
 from creditlens.sources import read_export_lines, read_score_bands, read_wallet_transactions, scan_lines
 
@@ -57,7 +58,7 @@ def json_scan(spark: SparkSession, table_dir: str) -> DataFrame:
 def object_id(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ``$oid`` of each record's ``_id``."""
     raw = read_wallet_transactions(spark, table_dir)
-    return raw.select("logId", json_map("_id")["$oid"].alias("oid"))
+    return raw.select("logId", object_id_of("_id").alias("oid"))
 
 
 def epoch_times(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def audit_dates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _payload(spark: SparkSession, table_dir: str) -> DataFrame:
     raw = read_wallet_transactions(spark, table_dir)
-    return raw.select("logId", json_map("actionData").alias("_payload"))
+    return raw.select("logId", "actionData", json_fields("actionData", PAYLOAD_KEYS).alias("_payload"))
 
 
 def payload_amount(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def payload_amount(spark: SparkSession, table_dir: str) -> DataFrame:
 def payload_symbol(spark: SparkSession, table_dir: str) -> DataFrame:
     """The payload asset symbol as given (``UNKNOWN`` by default)."""
     p = _payload(spark, table_dir)
-    return p.select("logId", payload_text(F.col("_payload"), "assetSymbol").alias("assetSymbol"))
+    return p.select("logId", field_text(F.col("_payload"), "actionData", "assetSymbol").alias("assetSymbol"))
 
 
 def payload_price(spark: SparkSession, table_dir: str) -> DataFrame:
