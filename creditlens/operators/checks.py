@@ -94,13 +94,13 @@ DROP_REASONS = (
 def dropped_row_summary(raw: DataFrame) -> DataFrame:
     """Rows that scoring ignores or fills with defaults, per reason (all reasons listed).
 
-    One pass counts the per-row reasons; ``extra_copy`` (rows beyond the first
-    of each logId) comes from a count per logId. A row may count under several
-    reasons.
+    One aggregate counts every reason; ``extra_copy`` (rows beyond the first of
+    each logId) is the row count minus the distinct logIds, which Spark plans
+    as a partial aggregation by logId. A row may count under several reasons.
     """
     p = F.col("_payload")
     parsed = raw.select(
-        WALLET, "action", "timestamp", "createdAt", json_map("actionData").alias("_payload")
+        "logId", WALLET, "action", "timestamp", "createdAt", json_map("actionData").alias("_payload")
     )
     has_symbol = F.coalesce(payload_has(p, "assetSymbol"), F.lit(False))
     flags = {
@@ -114,13 +114,9 @@ def dropped_row_summary(raw: DataFrame) -> DataFrame:
         "symbol_unknown": ~has_symbol,
         "bad_created_at": wrapped_date("createdAt").isNull(),
     }
-    per_row = parsed.agg(*[F.count_if(c).alias(k) for k, c in flags.items()])
-    copies = (
-        raw.groupBy("logId")
-        .agg(F.count("*").alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("extra_copy"))
-    )
-    wide = per_row.crossJoin(copies)
+    # Rows beyond the first of each logId: all rows minus the distinct logIds.
+    extra_copy = F.count("*") - F.count_distinct("logId")
+    wide = parsed.agg(*[F.count_if(c).alias(k) for k, c in flags.items()], extra_copy.alias("extra_copy"))
     stack = ", ".join(f"'{k}', cast({k} as bigint)" for k in DROP_REASONS)
     return wide.select(F.expr(f"stack({len(DROP_REASONS)}, {stack}) as (reason, rows)"))
 

@@ -49,10 +49,23 @@ def band_label(band: Column) -> Column:
     return F.when(band.between(1, BAND_COUNT), F.element_at(labels, band))
 
 
-def with_band(scored: DataFrame, include_upper: bool = False) -> DataFrame:
-    """Scores plus ``band`` and ``score_range``."""
+# Largest band table joined by broadcast (it has one row per band).
+MAX_BANDS = 10_000
+
+
+def with_band(scored: DataFrame, include_upper: bool = False, bands: DataFrame | None = None) -> DataFrame:
+    """Scores plus ``band`` and ``score_range``.
+
+    Labels come from ``bands`` (``band``, ``score_range``) when given, else
+    from the built-in labels.
+    """
     band = score_band(F.col("credit_score"), include_upper)
-    return scored.withColumn("band", band).withColumn("score_range", band_label(F.col("band")))
+    banded = scored.withColumn("band", band)
+    if bands is None:
+        return banded.withColumn("score_range", band_label(F.col("band")))
+    labels = bands.select(F.col("band").cast("int").alias("band"), "score_range")
+    labels = F.broadcast(labels) if labels.count() <= MAX_BANDS else labels
+    return banded.join(labels, "band", "left").select(*scored.columns, "band", "score_range")
 
 
 def score_distribution(

@@ -13,6 +13,7 @@ executor never re-runs the aggregation over the raw log.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,12 +221,8 @@ def feature_bounds(spark: SparkSession, table_dir: str) -> DataFrame:
     """Population minimum and maximum of each default scorecard feature and of the raw score."""
     features = materialized_features(spark, table_dir)
     names = list(DEFAULT_CARD.features)
-    fb = scoring.feature_bounds(features, names)
-    rb = scoring.feature_bounds(scoring.raw_score(features, DEFAULT_CARD), ["raw_score"])
-    cols = [c for f in names for c in (f"min_{f}", f"max_{f}")]
-    return fb.withColumn("_k", F.lit(0)).join(F.broadcast(rb.withColumn("_k", F.lit(0))), "_k").select(
-        *cols, "min_raw_score", "max_raw_score"
-    )
+    # One global aggregate over the features with their raw score attached.
+    return scoring.feature_bounds(scoring.raw_score(features, DEFAULT_CARD), [*names, "raw_score"])
 
 
 def scaled_features(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -249,13 +246,15 @@ def score_contributions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    return materialize(scored_wallets(spark, table_dir), "scored_wallets")
+    # Scores are a deterministic projection of the written feature table, so a
+    # cached copy that is recomputed after a lost executor gives identical values.
+    return scored_wallets(spark, table_dir).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def score_band(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each wallet's score with its band and label."""
     scored = _scores(spark, table_dir).select(WALLET, "credit_score")
-    return reports.with_band(scored)
+    return reports.with_band(scored, bands=read_score_bands(spark, table_dir))
 
 
 def score_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -337,22 +336,21 @@ def wallet_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
         .limit(1)
         .select(WALLET)
     )
-    scored = reports.with_band(_scores(spark, table_dir).select(WALLET, "credit_score"))
-    target = scored.join(busiest, WALLET)
-    # Population statistics relative to the one looked-up wallet (a one-row side).
-    stats = scored.alias("s").join(
-        F.broadcast(target.select(F.col("credit_score").alias("_t"))), how="inner", on=F.lit(True)
-    ).agg(
-        F.count_if(F.col("credit_score") > F.col("_t")).alias("_higher"),
-        F.count("*").alias("wallets"),
+    scored = reports.with_band(
+        _scores(spark, table_dir).select(WALLET, "credit_score"), bands=read_score_bands(spark, table_dir)
     )
-    return target.join(F.broadcast(stats), how="inner", on=F.lit(True)).select(
+    target = scored.join(busiest, WALLET)
+    # The looked-up wallet is one row: its score becomes a literal of the rank query.
+    found = target.select("credit_score").collect()
+    higher = F.count_if(F.col("credit_score") > F.lit(found[0].credit_score)) if found else F.lit(0)
+    stats = scored.agg(higher.alias("_higher"), F.count("*").alias("wallets")).collect()[0]
+    return target.select(
         WALLET,
         "credit_score",
         "band",
         "score_range",
-        (F.col("_higher") + 1).cast("bigint").alias("rank"),
-        F.col("wallets").cast("bigint"),
+        F.lit(stats["_higher"] + 1).cast("bigint").alias("rank"),
+        F.lit(stats["wallets"]).cast("bigint").alias("wallets"),
     )
 
 

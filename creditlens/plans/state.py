@@ -84,10 +84,8 @@ class IncrementalTable:
         v = version or self.latest()
         return None if v is None else self.spark.read.parquet(f"{v.folder}/state")
 
-    def _chain(self, upto: Version | None, part: str) -> DataFrame | None:
-        if upto is None:
-            return None
-        folders = [f"{v.folder}/{part}" for v in self._commits() if v.version <= upto.version]
+    def _chain(self, versions: list[Version], part: str) -> DataFrame | None:
+        folders = [f"{v.folder}/{part}" for v in versions]
         return self.spark.read.parquet(*folders) if folders else None
 
     # ------------------------------------------------------------ updates
@@ -100,20 +98,23 @@ class IncrementalTable:
         Returns the new state table read back. If ``version`` is already
         committed, nothing is recomputed and that version's state is returned.
         """
-        if self.has_version(version):
-            return self.state(next(v for v in self._commits() if v.version == version))
-        base = self.latest(before=version)
+        commits = self._commits()
+        done = [v for v in commits if v.version == version]
+        if done:
+            return self.state(done[0])
+        earlier = [v for v in commits if v.version < version]
+        base = earlier[-1] if earlier else None
         keys = list(record_keys)
         if keys:
             # Records are identified by the JSON text of their key columns.
             batch = batch.withColumn("_record", F.to_json(F.struct(*[F.col(k) for k in keys])))
-            applied = self._chain(base, "records")
+            applied = self._chain(earlier, "records")
             if applied is not None:
                 batch = batch.join(applied, "_record", "left_anti")
         # The batch feeds three writes; keep it rather than re-reading its source.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         new_pairs = self.pairs(batch)
-        known = self._chain(base, "pairs")
+        known = self._chain(earlier, "pairs")
         if known is not None:
             new_pairs = new_pairs.join(known, new_pairs.columns, "left_anti")
         folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
