@@ -27,6 +27,7 @@ from creditlens.functions.numeric import (
     nan_to_null,
     occurred,
     usd_value,
+    utc_day,
 )
 from creditlens.functions.text import canonical_wallet, format_score, trimmed_upper
 
@@ -53,5 +54,6 @@ __all__ = [
     "strict_number",
     "trimmed_upper",
     "usd_value",
+    "utc_day",
     "wrapped_date",
 ]

@@ -13,6 +13,11 @@ def epoch_time(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def utc_day(instant: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def usd_value(amount: Column, price: Column) -> Column:
     """Amount times price, as exported: no token-decimals adjustment."""
     return amount * price

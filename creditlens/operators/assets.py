@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.functions import utc_day
+
 from creditlens.config import ACTION_NAMES
 from creditlens.functions import epoch_time, json_map, nan_to_null, payload_has, strict_number, trimmed_upper
 from creditlens.operators.features import drop_null_keys, is_action
@@ -165,7 +167,7 @@ def daily_asset_prices(raw: DataFrame) -> DataFrame:
         raw.where(F.col("timestamp").isNotNull())
         .select("timestamp", json_map("actionData").alias("_payload"))
         .select(
-            F.to_date(epoch_time(F.col("timestamp"))).alias("day"),
+            utc_day(epoch_time(F.col("timestamp"))).alias("day"),
             trimmed_upper(_text_or_null(p, "assetSymbol")).alias("asset_symbol"),
             _number_or_null(p, "assetPriceUSD").alias("price"),
         )

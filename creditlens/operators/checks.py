@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.functions import utc_day
+
 from creditlens.config import ACTION_NAMES
 from creditlens.functions import (
     canonical_wallet,
@@ -145,7 +147,7 @@ def daily_action_totals(tx: DataFrame) -> DataFrame:
     """Rows, distinct wallets and USD per UTC event day and raw action text."""
     return (
         tx.where(F.col("timestamp").isNotNull() & F.col("action").isNotNull())
-        .withColumn("day", F.to_date("timestamp"))
+        .withColumn("day", utc_day(F.col("timestamp")))
         .groupBy("day", "action")
         .agg(
             F.count("*").alias("rows"),

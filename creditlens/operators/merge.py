@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.functions import utc_day
+
 from creditlens.config import COUNT_COLUMNS, PREPARED_COLUMNS, USD_COLUMNS
 from creditlens.operators.features import derive_features, drop_null_keys, wallet_partials
 
@@ -102,7 +104,7 @@ DAY_KEYS = ("day", "action")
 def daily_rows(tx: DataFrame) -> DataFrame:
     """Typed rows with a UTC event ``day``; rows without time or action are left out."""
     return tx.where(F.col("timestamp").isNotNull() & F.col("action").isNotNull()).withColumn(
-        "day", F.to_date("timestamp")
+        "day", utc_day(F.col("timestamp"))
     )
 
 

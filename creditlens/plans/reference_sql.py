@@ -2,7 +2,182 @@
 
 Each statement runs on DuckDB over the dataset tables registered as views
 under their table names. They restate the jobs' results in the simplest way,
-without regard to how they scale.
+without regard to how they scale, and share one chain of common table
+expressions for the scoring model.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Typed rows, features and scores of the default scorecard, as SQL.
+_SCORING_CHAIN = """
+WITH typed AS (
+    SELECT
+        userWallet, txHash, action, logId,
+        CAST(trunc(timestamp * 1000000) AS BIGINT) AS ts_micros,
+        CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+             THEN coalesce(TRY_CAST(trim(json_extract_string(actionData, '$.amount')) AS DOUBLE), 0.0)
+             ELSE 0.0 END AS amount,
+        CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+             THEN coalesce(TRY_CAST(trim(json_extract_string(actionData, '$.assetPriceUSD')) AS DOUBLE), 0.0)
+             ELSE 0.0 END AS price
+    FROM wallet_transactions
+),
+priced AS (
+    SELECT *, amount * price AS usd FROM typed
+),
+agg AS (
+    SELECT
+        userWallet,
+        count(DISTINCT txHash) AS total_transactions,
+        min(ts_micros) AS first_micros,
+        max(ts_micros) AS last_micros,
+        count(*) FILTER (WHERE action = 'deposit') AS deposit_count,
+        count(*) FILTER (WHERE action = 'borrow') AS borrow_count,
+        count(*) FILTER (WHERE action = 'repay') AS repay_count,
+        count(*) FILTER (WHERE action = 'redeemunderlying') AS redeem_count,
+        count(*) FILTER (WHERE action = 'liquidationcall') AS liquidation_count,
+        coalesce(sum(usd) FILTER (WHERE action = 'deposit' AND NOT isnan(usd)), 0.0) AS total_deposit_usd,
+        coalesce(sum(usd) FILTER (WHERE action = 'borrow' AND NOT isnan(usd)), 0.0) AS total_borrow_usd,
+        coalesce(sum(usd) FILTER (WHERE action = 'repay' AND NOT isnan(usd)), 0.0) AS total_repay_usd,
+        coalesce(sum(usd) FILTER (WHERE action = 'redeemunderlying' AND NOT isnan(usd)), 0.0) AS total_redeem_usd
+    FROM priced
+    WHERE userWallet IS NOT NULL
+    GROUP BY userWallet
+),
+features AS (
+    SELECT
+        userWallet, total_transactions, deposit_count, borrow_count, repay_count, liquidation_count,
+        total_deposit_usd,
+        greatest(coalesce(CAST(floor((last_micros - first_micros) / 86400000000.0) AS BIGINT), 1), 1)
+            AS activity_duration_days,
+        total_deposit_usd - total_redeem_usd AS net_flow_usd,
+        CASE WHEN total_repay_usd > 0 THEN total_borrow_usd / total_repay_usd
+             WHEN total_borrow_usd > 0 THEN 1.0 ELSE 0.0 END AS ratio0,
+        CASE WHEN liquidation_count > 0 THEN 1 ELSE 0 END AS liquidation_flag
+    FROM agg
+),
+features2 AS (
+    SELECT *,
+        CAST(total_transactions AS DOUBLE) / activity_duration_days AS avg_daily_transactions,
+        least(CASE WHEN isnan(ratio0) OR isinf(ratio0) THEN 0.0 ELSE ratio0 END, 10.0) AS borrow_to_repay_ratio
+    FROM features
+),
+bounds AS (
+    SELECT
+        min(total_deposit_usd) FILTER (WHERE NOT isnan(total_deposit_usd)) AS lo1,
+        max(total_deposit_usd) FILTER (WHERE NOT isnan(total_deposit_usd)) AS hi1,
+        CAST(min(repay_count) AS DOUBLE) AS lo2, CAST(max(repay_count) AS DOUBLE) AS hi2,
+        min(net_flow_usd) FILTER (WHERE NOT isnan(net_flow_usd)) AS lo3,
+        max(net_flow_usd) FILTER (WHERE NOT isnan(net_flow_usd)) AS hi3,
+        CAST(min(activity_duration_days) AS DOUBLE) AS lo4, CAST(max(activity_duration_days) AS DOUBLE) AS hi4,
+        min(avg_daily_transactions) AS lo5, max(avg_daily_transactions) AS hi5,
+        CAST(min(borrow_count) AS DOUBLE) AS lo6, CAST(max(borrow_count) AS DOUBLE) AS hi6,
+        min(borrow_to_repay_ratio) AS lo7, max(borrow_to_repay_ratio) AS hi7
+    FROM features2
+),
+raw AS (
+    SELECT f.userWallet,
+        CASE WHEN hi1 > 0 AND hi1 > lo1 THEN (total_deposit_usd - lo1) / (hi1 - lo1) ELSE 0.0 END * CAST(0.25 AS DOUBLE)
+        + CASE WHEN hi2 > 0 AND hi2 > lo2 THEN (repay_count - lo2) / (hi2 - lo2) ELSE 0.0 END * CAST(0.20 AS DOUBLE)
+        + CASE WHEN hi3 > 0 AND hi3 > lo3 THEN (net_flow_usd - lo3) / (hi3 - lo3) ELSE 0.0 END * CAST(0.15 AS DOUBLE)
+        + CASE WHEN hi4 > 0 AND hi4 > lo4 THEN (activity_duration_days - lo4) / (hi4 - lo4) ELSE 0.0 END * CAST(0.10 AS DOUBLE)
+        + CASE WHEN hi5 > 0 AND hi5 > lo5 THEN (avg_daily_transactions - lo5) / (hi5 - lo5) ELSE 0.0 END * CAST(0.05 AS DOUBLE)
+        + CASE WHEN hi6 > 0 AND hi6 > lo6 THEN 1.0 - (borrow_count - lo6) / (hi6 - lo6) ELSE 1.0 END * CAST(0.05 AS DOUBLE)
+        + CASE WHEN hi7 > 0 AND hi7 > lo7 THEN 1.0 - (borrow_to_repay_ratio - lo7) / (hi7 - lo7) ELSE 1.0 END * CAST(0.10 AS DOUBLE)
+        + (1.0 - liquidation_flag) * CAST(0.10 AS DOUBLE)
+        AS raw_score
+    FROM features2 f, bounds
+),
+scores AS (
+    SELECT userWallet,
+        CASE WHEN max(raw_score) OVER () = min(raw_score) OVER () THEN 500.0
+             ELSE (raw_score - min(raw_score) OVER ()) / (max(raw_score) OVER () - min(raw_score) OVER ()) * 1000.0
+        END AS credit_score
+    FROM raw
+)
+"""
+
+# A line is a record when it parses, as a whole, as one JSON object.
+_LINE_KINDS = """
+WITH kinds AS (
+    SELECT line_no, source_file, line,
+        trim(line, E' \\t\\n\\r') = '' AS blank,
+        CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS record
+    FROM export_lines
+)
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "keyed_transactions": """
+        SELECT logId, userWallet, action, txHash FROM wallet_transactions WHERE userWallet IS NOT NULL
+    """,
+    "distinct_transactions": """
+        SELECT userWallet, count(DISTINCT txHash) AS total_transactions
+        FROM wallet_transactions WHERE userWallet IS NOT NULL GROUP BY userWallet
+    """,
+    "action_counts": """
+        SELECT userWallet,
+            count(*) FILTER (WHERE action = 'deposit') AS deposit_count,
+            count(*) FILTER (WHERE action = 'borrow') AS borrow_count,
+            count(*) FILTER (WHERE action = 'repay') AS repay_count,
+            count(*) FILTER (WHERE action = 'redeemunderlying') AS redeem_count,
+            count(*) FILTER (WHERE action = 'liquidationcall') AS liquidation_count
+        FROM wallet_transactions WHERE userWallet IS NOT NULL GROUP BY userWallet
+    """,
+    "liquidation_flag": """
+        SELECT userWallet,
+            CAST(CASE WHEN count(*) FILTER (WHERE action = 'liquidationcall') > 0 THEN 1 ELSE 0 END AS INTEGER)
+            AS liquidation_flag
+        FROM wallet_transactions WHERE userWallet IS NOT NULL GROUP BY userWallet
+    """,
+    "wallet_address_variants": """
+        SELECT lower(trim(userWallet)) AS canonical_wallet,
+            count(DISTINCT userWallet) AS spellings, count(*) AS rows
+        FROM wallet_transactions WHERE userWallet IS NOT NULL
+        GROUP BY 1 HAVING count(DISTINCT userWallet) > 1
+    """,
+    "export_line_errors": _LINE_KINDS + """
+        SELECT line_no, source_file, line FROM kinds WHERE NOT blank AND NOT record
+    """,
+    "export_file_report": _LINE_KINDS + """
+        SELECT source_file,
+            count(*) AS lines,
+            count(*) FILTER (WHERE blank) AS blank,
+            count(*) FILTER (WHERE NOT blank AND NOT record) AS undecodable,
+            count(*) FILTER (WHERE NOT blank AND record) AS records,
+            min(line_no) AS first_line_no, max(line_no) AS last_line_no,
+            count(*) FILTER (WHERE NOT blank AND NOT record) = 0 AS clean
+        FROM kinds GROUP BY source_file
+    """,
+    "scorecard_checks": """
+        SELECT card_id,
+            count(*) AS terms,
+            sum(CAST(weight AS DOUBLE)) AS weight_sum,
+            abs(sum(CAST(weight AS DOUBLE)) - 1.0) <= 1e-9 AS sums_to_one,
+            coalesce(list_sort(list_distinct(list(feature) FILTER (WHERE feature NOT IN (
+                'total_transactions', 'first_transaction_date', 'last_transaction_date',
+                'deposit_count', 'borrow_count', 'repay_count', 'redeem_count', 'liquidation_count',
+                'total_deposit_usd', 'total_borrow_usd', 'total_repay_usd', 'total_redeem_usd',
+                'total_liquidation_usd', 'activity_duration_days', 'avg_daily_transactions',
+                'net_flow_usd', 'borrow_to_repay_ratio', 'liquidation_flag')))), []) AS unknown_features,
+            count(*) FILTER (WHERE scaling NOT IN ('benefit', 'penalty', 'flag')) AS bad_scaling,
+            count(DISTINCT position) = count(*) AND min(position) = 1 AND max(position) = count(*) AS positions_ok
+        FROM scorecard_weights GROUP BY card_id
+    """,
+    "wallet_credit_scores": _SCORING_CHAIN + """
+        SELECT userWallet, credit_score FROM scores
+    """,
+    "score_distribution": _SCORING_CHAIN + """
+        , banded AS (
+            SELECT CAST(floor(credit_score / 100) AS INTEGER) + 1 AS band
+            FROM scores WHERE credit_score >= 0 AND credit_score < 1000
+        )
+        SELECT b.band, b.score_range, count(x.band) AS wallet_count
+        FROM score_bands b LEFT JOIN banded x ON x.band = b.band
+        GROUP BY b.band, b.score_range ORDER BY b.band
+    """,
+    "leaderboard": _SCORING_CHAIN + """
+        SELECT CAST(row_number() OVER (ORDER BY credit_score DESC, userWallet) AS INTEGER) AS rank,
+            userWallet, credit_score, printf('%.2f', credit_score) AS score_text
+        FROM scores WHERE NOT isnan(credit_score)
+        ORDER BY credit_score DESC, userWallet LIMIT 10
+    """,
+}
