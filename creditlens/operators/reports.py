@@ -133,39 +133,80 @@ def leaderboard(scored: DataFrame, n: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
+def exact_median(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Exact median of ``value`` per group (nulls and NaN ignored): the middle
+    value, or the mean of the two middle values for an even count.
+
+    Values collapse to (group, value, multiplicity); a distributed prefix count
+    (``count_below``) locates the one or two middle ranks, so no task ever
+    holds a whole group's values.
+    """
+    groups = list(group_cols)
+    v = F.col(value).cast("double")
+    counted = (
+        df.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy(*groups, v.alias("_v"))
+        .agg(F.count("*").alias("_w"))
+    )
+    sizes = counted.groupBy(*groups).agg(F.sum("_w").alias("_size"))
+    ranked = count_below(counted, "_v", groups, weight="_w")
+    # One row per group: the sizes table is as small as the number of groups.
+    keys = groups or ["_all"]
+    if not groups:
+        ranked, sizes = ranked.withColumn("_all", F.lit(0)), sizes.withColumn("_all", F.lit(0))
+    located = ranked.join(F.broadcast(sizes), keys)
+    lo_rank = F.floor((F.col("_size") + 1) / 2)
+    hi_rank = F.floor(F.col("_size") / 2) + 1
+
+    def covers(k: Column) -> Column:
+        return (F.col("below") < k) & (k <= F.col("below") + F.col("_w"))
+
+    return located.groupBy(*groups).agg(
+        ((F.max(F.when(covers(lo_rank), F.col("_v"))) + F.max(F.when(covers(hi_rank), F.col("_v")))) / 2).alias(
+            "median"
+        )
+    )
+
+
+# Features whose medians the cohort profile reports.
+COHORT_MEDIANS = (
+    "total_deposit_usd",
+    "repay_count",
+    "net_flow_usd",
+    "activity_duration_days",
+    "avg_daily_transactions",
+    "borrow_count",
+)
+
+
 def cohort_profile(
     scored: DataFrame, low: float = COHORT_LOW, high: float = COHORT_HIGH
 ) -> DataFrame:
-    """Low (< low), middle and high (>= high) scorers: size, shares and median features."""
+    """Low (< low), middle and high (>= high) scorers: size, shares and exact median features."""
     cohort = (
         F.when(F.col("credit_score") < low, "low")
         .when(F.col("credit_score") >= high, "high")
         .otherwise("middle")
     )
-    medians = [
-        "total_deposit_usd",
-        "repay_count",
-        "net_flow_usd",
-        "activity_duration_days",
-        "avg_daily_transactions",
-        "borrow_count",
-    ]
-    return (
-        scored.withColumn("cohort", cohort)
-        .groupBy("cohort")
-        .agg(
-            F.count("*").alias("wallets"),
-            F.avg((F.col("liquidation_flag") == 1).cast("double")).alias("liquidated_share"),
-            F.avg((F.col("borrow_to_repay_ratio") == RATIO_CAP).cast("double")).alias("capped_ratio_share"),
-            *[F.median(F.col(m).cast("double")).alias(f"median_{m}") for m in medians],
-        )
+    tagged = scored.withColumn("cohort", cohort)
+    profile = tagged.groupBy("cohort").agg(
+        F.count("*").alias("wallets"),
+        F.avg((F.col("liquidation_flag") == 1).cast("double")).alias("liquidated_share"),
+        F.avg((F.col("borrow_to_repay_ratio") == RATIO_CAP).cast("double")).alias("capped_ratio_share"),
     )
+    for m in COHORT_MEDIANS:
+        med = exact_median(tagged, m, ["cohort"]).withColumnRenamed("median", f"median_{m}")
+        profile = profile.join(F.broadcast(med), "cohort", "left")
+    return profile
 
 
-def count_below(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
+def count_below(
+    df: DataFrame, value: str, group_cols: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Add ``below``: rows of the same group whose ``value`` is strictly smaller.
 
-    Ties share the count. Runs distributed without an unpartitioned window:
+    With ``weight``, rows count with that weight instead of 1. Ties share the
+    count. Runs distributed without an unpartitioned window:
 
     1. rows collapse to distinct (group, value) pairs with multiplicities, so
        a value shared by a third of all rows is one row here;
@@ -176,7 +217,8 @@ def count_below(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> Da
        slice's offset, which is added back.
     """
     groups = list(group_cols)
-    distinct = df.groupBy(*groups, value).agg(F.count("*").alias("_n")).withColumnRenamed(value, "_value")
+    n = F.sum(weight) if weight else F.count("*")
+    distinct = df.groupBy(*groups, value).agg(n.alias("_n")).withColumnRenamed(value, "_value")
     sliced = distinct.repartitionByRange(*groups, "_value").withColumn("_slice", F.spark_partition_id())
     in_slice = Window.partitionBy("_slice", *groups).orderBy("_value").rowsBetween(
         Window.unboundedPreceding, -1

@@ -81,3 +81,24 @@ def test_scores_match_model(spark, table_dir):
         assert abs(s - want[w]) < 1e-6, (w, s, want[w])
     assert max(got.values()) == 1000.0
     assert min(got.values()) == 0.0
+
+
+def test_cohort_profile_matches_model(spark, table_dir):
+    import statistics
+
+    from creditlens.operators import reports
+
+    want_f = brute.features([brute.prepare(r) for r in _raw_rows(table_dir)])
+    want_s = brute.scores(want_f)
+    features = feat.wallet_features(prepare(read_wallet_transactions(spark, table_dir))).cache()
+    got = {r.cohort: r for r in reports.cohort_profile(scoring.score(features)).collect()}
+    cohorts = {}
+    for w, s in want_s.items():
+        c = "low" if s < 300 else ("high" if s >= 700 else "middle")
+        cohorts.setdefault(c, []).append(want_f[w])
+    assert set(got) == set(cohorts)
+    for c, fs in cohorts.items():
+        assert got[c].wallets == len(fs)
+        assert math.isclose(got[c].liquidated_share, sum(f["liquidation_flag"] for f in fs) / len(fs))
+        for m in ("total_deposit_usd", "repay_count", "activity_duration_days", "borrow_count"):
+            assert _close(got[c][f"median_{m}"], float(statistics.median(f[m] for f in fs)), rel=1e-9)

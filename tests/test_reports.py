@@ -99,3 +99,18 @@ def test_cohort_profile_medians(spark):
     assert got["low"].wallets == 2 and got["low"].liquidated_share == 0.5
     assert got["low"].capped_ratio_share == 0.5
     assert got["low"].median_total_deposit_usd == 5.0
+
+
+def test_exact_median_matches_brute_force(spark):
+    rnd = random.Random(3)
+    rows = [("a", float(rnd.choice([1, 2, 2, 5, 9]))) for _ in range(201)] + [("b", float(v)) for v in (4, 1, 3, 10)]
+    rows += [("c", 7.0), ("a", None), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(3)
+    got = {r.g: r.median for r in reports.exact_median(df, "x", ["g"]).collect()}
+    for g in ("a", "b", "c"):
+        vals = sorted(v for k, v in rows if k == g and v is not None and v == v)
+        n = len(vals)
+        want = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
+        assert got[g] == want
+    whole = reports.exact_median(df.where("g = 'b'"), "x").collect()[0].median
+    assert whole == 3.5
