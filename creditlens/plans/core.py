@@ -31,7 +31,13 @@ from creditlens.operators import features as feat
 from creditlens.operators import reports, scoring
 from creditlens.operators.prepare import PAYLOAD_KEYS, prepare, violations
 from creditlens.session import materialize, new_table_path, write_table
-from creditlens.sources import read_export_lines, read_score_bands, read_wallet_transactions, scan_lines
+from creditlens.sources import (
+    read_export_lines,
+    read_json_transactions,
+    read_score_bands,
+    read_wallet_transactions,
+    scan_lines,
+)
 
 WALLET = "userWallet"
 
@@ -242,6 +248,25 @@ def score_contributions(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def score_transactions(raw: DataFrame, card=DEFAULT_CARD) -> DataFrame:
+    """Raw records from any source with the scan columns to scored wallet features.
+
+    The feature table is written to the work folder first (see module notes).
+    """
+    features = materialize(feat.wallet_features(prepare(raw)), "wallet_features")
+    return scoring.score(features, card)
+
+
+def score_json_export(spark: SparkSession, path: str, json_lines: bool = True) -> DataFrame:
+    """Whole chain from exported JSON files to ``userWallet, credit_score``.
+
+    A missing path or an undecodable file fails the read rather than giving a
+    partial result.
+    """
+    raw = read_json_transactions(spark, path, json_lines=json_lines)
+    return score_transactions(raw).select(WALLET, "credit_score")
+
+
 # ---------------------------------------------------------------- reports
 
 
