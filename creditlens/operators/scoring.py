@@ -60,6 +60,8 @@ def with_bounds(df: DataFrame, bounds: DataFrame, by: Sequence[str] = ()) -> Dat
     """
     if by:
         return df.join(F.broadcast(bounds), list(by))
+    # One population: a one-row broadcast side, which Spark attaches to every
+    # row in the same stage (a nested-loop join against a single row).
     return df.withColumn(_POP, F.lit(0)).join(
         F.broadcast(bounds.withColumn(_POP, F.lit(0))), _POP
     ).drop(_POP)
