@@ -220,3 +220,72 @@ def learned_scorecard(spark: SparkSession, table_dir: str) -> DataFrame:
 
     card, auc = learn_scorecard(materialized_features(spark, table_dir))
     return card_table(card, spark, holdout_auc=auc)
+
+
+# ---------------------------------------------------------------- score dynamics and segments
+
+# A move of at least one band width between consecutive cut-offs counts as large.
+LARGE_MOVE = 100.0
+
+
+def score_moves(history: DataFrame, large_move: float = LARGE_MOVE) -> DataFrame:
+    """Each wallet's score change between consecutive cut-offs of a score history.
+
+    The window is partitioned by wallet, so each window holds one wallet's few
+    cut-offs. A wallet's first cut-off has no previous score.
+    """
+    from pyspark.sql.window import Window
+
+    w = Window.partitionBy(WALLET).orderBy("cutoff")
+    return (
+        history.withColumn("previous_cutoff", F.lag("cutoff").over(w))
+        .withColumn("previous_score", F.lag("credit_score").over(w))
+        .where(F.col("previous_cutoff").isNotNull())
+        .select(
+            WALLET,
+            "cutoff",
+            "previous_cutoff",
+            "credit_score",
+            "previous_score",
+            (F.col("credit_score") - F.col("previous_score")).alias("change"),
+            (F.abs(F.col("credit_score") - F.col("previous_score")) >= F.lit(large_move)).alias("large_move"),
+        )
+    )
+
+
+def score_stability(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score changes of every wallet between consecutive month starts."""
+    history = materialize(monthly_score_history(spark, table_dir), "monthly_scores")
+    return score_moves(history)
+
+
+def segment_of(features: DataFrame) -> F.Column:
+    """A wallet's behaviour segment, first match wins: liquidated, borrower, depositor, other."""
+    return (
+        F.when(F.col("liquidation_flag") == 1, "liquidated")
+        .when(F.col("borrow_count") > 0, "borrower")
+        .when(F.col("deposit_count") > 0, "depositor")
+        .otherwise("other")
+    )
+
+
+def segment_profile(scored: DataFrame) -> DataFrame:
+    """Per behaviour segment: wallets and the minimum, mean, exact median and maximum score."""
+    tagged = scored.withColumn("segment", segment_of(scored))
+    stats = tagged.groupBy("segment").agg(
+        F.count("*").alias("wallets"),
+        F.min("credit_score").alias("min_score"),
+        F.avg("credit_score").alias("mean_score"),
+        F.max("credit_score").alias("max_score"),
+    )
+    median = reports.exact_median(tagged, "credit_score", ["segment"]).withColumnRenamed("median", "median_score")
+    return stats.join(F.broadcast(median), "segment", "left").select(
+        "segment", "wallets", "min_score", "mean_score", "median_score", "max_score"
+    )
+
+
+def wallet_segments(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Score statistics of liquidated wallets, borrowers, depositors and the rest."""
+    from creditlens.plans.core import scored_wallets
+
+    return segment_profile(scored_wallets(spark, table_dir))

@@ -146,3 +146,24 @@ def test_leaderboard_job_on_data(spark, small_dir):
     assert [r.rank for r in rows] == list(range(1, 11))
     assert rows[0].credit_score == 1000.0 and rows[0].score_text == "1000.00"
     assert all(a.credit_score >= b.credit_score for a, b in zip(rows, rows[1:]))
+
+
+def test_score_moves_and_segments(spark):
+    from datetime import datetime, timezone
+
+    from creditlens.plans.analysis import score_moves, segment_profile
+
+    c = [datetime(2021, m, 1, tzinfo=timezone.utc) for m in (5, 6, 7)]
+    hist = spark.createDataFrame(
+        [("a", c[0], 100.0), ("a", c[1], 250.0), ("a", c[2], 240.0), ("b", c[1], 0.0), ("b", c[2], 1000.0)],
+        "userWallet string, cutoff timestamp, credit_score double",
+    )
+    got = {(r.userWallet, r.cutoff.month): (r.change, r.large_move) for r in score_moves(hist).collect()}
+    assert got == {("a", 6): (150.0, True), ("a", 7): (-10.0, False), ("b", 7): (1000.0, True)}
+    scored = spark.createDataFrame(
+        [("w1", 1, 3, 1, 10.0), ("w2", 0, 2, 0, 20.0), ("w3", 0, 0, 4, 30.0), ("w4", 0, 0, 5, 50.0), ("w5", 0, 0, 0, 5.0)],
+        "userWallet string, liquidation_flag int, borrow_count bigint, deposit_count bigint, credit_score double",
+    )
+    seg = {r.segment: r for r in segment_profile(scored).collect()}
+    assert {k: v.wallets for k, v in seg.items()} == {"liquidated": 1, "borrower": 1, "depositor": 2, "other": 1}
+    assert seg["depositor"].median_score == 40.0 and seg["depositor"].mean_score == 40.0
