@@ -90,6 +90,28 @@ class IncrementalTable:
 
     # ------------------------------------------------------------ updates
 
+    def apply_counted(self, batch: DataFrame, new_pair_counts: DataFrame, version: int) -> DataFrame:
+        """Commit ``version`` from a batch whose new distinct pairs are already counted.
+
+        Used by streams that find first-seen pairs with Spark's own streaming
+        de-duplication (kept in the query's checkpointed state store), so no
+        earlier pairs are read back. ``new_pair_counts`` holds the key columns
+        and ``_new_hashes``. Returns the new state table read back.
+        """
+        commits = self._commits()
+        done = [v for v in commits if v.version == version]
+        if done:
+            return self.state(done[0])
+        earlier = [v for v in commits if v.version < version]
+        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+        state = self.merge(self.state(earlier[-1]) if earlier else None, batch, new_pair_counts)
+        state.write.mode("errorifexists").parquet(f"{folder}/state")
+        for part in ("pairs", "records"):
+            self.spark.createDataFrame([], "_record string").write.mode("errorifexists").parquet(f"{folder}/{part}")
+        commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return self.spark.read.parquet(f"{folder}/state")
+
     def apply(
         self, batch: DataFrame, version: int, record_keys: Sequence[str] = ()
     ) -> DataFrame:

@@ -9,7 +9,14 @@ inside ``foreachBatch`` under version = batch id:
 * exactly-once across restarts: the stream checkpoint records which files each
   batch read, and a replayed batch id finds its version already committed (or
   commits an identical one), so no row is lost or counted twice;
-* distinct counts stay exact through the pairs the state keeps.
+* distinct counts stay exact: the stream carries a second branch of
+  first-seen (key, value) pairs from Spark's streaming ``dropDuplicates``,
+  whose state lives in the query checkpoint, so a micro-batch only counts its
+  own new pairs and never re-reads earlier ones.
+
+The de-duplication state grows with the distinct pairs (there is no watermark,
+since no row may be dropped for lateness); on a cluster, use the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
 
 Jobs run with ``availableNow`` (process everything present, then stop), which
 is also how a scheduled incremental job runs; pass ``trigger`` to run
@@ -19,6 +26,7 @@ continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.config import DEFAULT_CARD, FEATURE_COLUMNS
@@ -45,6 +53,26 @@ def read_log_stream(spark: SparkSession, table_dir: str, files_per_batch: int =
     return reader.parquet(source)
 
 
+_BRANCH = "_branch"
+
+
+def with_first_seen(rows: DataFrame, pair_cols: list[str]) -> DataFrame:
+    """The rows plus, as a second branch, each (pair_cols) combination the first time
+    it appears in the stream (non-null values only)."""
+    cond = None
+    for c in pair_cols:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    pairs = rows.where(cond).select(*pair_cols).dropDuplicates(pair_cols).withColumn(_BRANCH, F.lit("pair"))
+    return rows.withColumn(_BRANCH, F.lit("row")).unionByName(pairs, allowMissingColumns=True)
+
+
+def split_branches(batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, new pair counts per key) of a micro-batch built by ``with_first_seen``."""
+    rows = batch.where(F.col(_BRANCH) == "row").drop(_BRANCH)
+    counts = batch.where(F.col(_BRANCH) == "pair").groupBy(*key).agg(F.count("*").alias("_new_hashes"))
+    return rows, counts
+
+
 def _run(stream: DataFrame, on_batch, checkpoint: str, trigger: dict | None) -> None:
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -74,9 +102,11 @@ def wallet_features_stream(
     store = wallet_feature_store(spark, f"{root}/features")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(prepare(batch), version=batch_id)
+        rows, counts = split_branches(batch, [WALLET])
+        store.apply_counted(rows, counts, version=batch_id)
 
-    _run(read_log_stream(spark, table_dir, files_per_batch, source), on_batch, f"{root}/checkpoint", trigger)
+    stream = with_first_seen(prepare(read_log_stream(spark, table_dir, files_per_batch, source)), [WALLET, "txHash"])
+    _run(stream, on_batch, f"{root}/checkpoint", trigger)
     state = store.state()
     return state if state is not None else spark.createDataFrame([], _feature_schema())
 
@@ -96,10 +126,12 @@ def streaming_scores(
     scores = SnapshotTable(spark, f"{root}/scores")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        features = store.apply(prepare(batch), version=batch_id)
+        rows, counts = split_branches(batch, [WALLET])
+        features = store.apply_counted(rows, counts, version=batch_id)
         scores.replace(scoring.score(features, DEFAULT_CARD).select(WALLET, "credit_score"), batch_id)
 
-    _run(read_log_stream(spark, table_dir, files_per_batch, source), on_batch, f"{root}/checkpoint", trigger)
+    stream = with_first_seen(prepare(read_log_stream(spark, table_dir, files_per_batch, source)), [WALLET, "txHash"])
+    _run(stream, on_batch, f"{root}/checkpoint", trigger)
     latest = scores.latest()
     return latest if latest is not None else spark.createDataFrame([], "userWallet string, credit_score double")
 
@@ -120,11 +152,14 @@ def daily_action_totals_stream(
     """Keep per-day, per-action totals current; late rows update their event day."""
     root = (root or new_table_path(spark, "daily_action_totals_stream")).rstrip("/")
     store = daily_totals_store(spark, f"{root}/totals")
+    keys = list(merge.DAY_KEYS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store.apply(prepare(batch), version=batch_id)
+        rows, counts = split_branches(batch, keys)
+        store.apply_counted(rows, counts, version=batch_id)
 
-    _run(read_log_stream(spark, table_dir, files_per_batch, source), on_batch, f"{root}/checkpoint", trigger)
+    days = merge.daily_rows(prepare(read_log_stream(spark, table_dir, files_per_batch, source)))
+    _run(with_first_seen(days, [*keys, WALLET]), on_batch, f"{root}/checkpoint", trigger)
     state = store.state()
     if state is None:
         return spark.createDataFrame([], "day date, action string, rows bigint, wallets bigint, usd_total double")
