@@ -37,15 +37,17 @@ agg AS (
         coalesce(sum(usd) FILTER (WHERE action = 'deposit' AND NOT isnan(usd)), 0.0) AS total_deposit_usd,
         coalesce(sum(usd) FILTER (WHERE action = 'borrow' AND NOT isnan(usd)), 0.0) AS total_borrow_usd,
         coalesce(sum(usd) FILTER (WHERE action = 'repay' AND NOT isnan(usd)), 0.0) AS total_repay_usd,
-        coalesce(sum(usd) FILTER (WHERE action = 'redeemunderlying' AND NOT isnan(usd)), 0.0) AS total_redeem_usd
+        coalesce(sum(usd) FILTER (WHERE action = 'redeemunderlying' AND NOT isnan(usd)), 0.0) AS total_redeem_usd,
+        coalesce(sum(usd) FILTER (WHERE action = 'liquidationcall' AND NOT isnan(usd)), 0.0) AS total_liquidation_usd
     FROM priced
     WHERE userWallet IS NOT NULL
     GROUP BY userWallet
 ),
 features AS (
     SELECT
-        userWallet, total_transactions, deposit_count, borrow_count, repay_count, liquidation_count,
-        total_deposit_usd,
+        userWallet, total_transactions, deposit_count, borrow_count, repay_count, redeem_count,
+        liquidation_count, total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd,
+        total_liquidation_usd,
         greatest(coalesce(CAST(floor((last_micros - first_micros) / 86400000000.0) AS BIGINT), 1), 1)
             AS activity_duration_days,
         total_deposit_usd - total_redeem_usd AS net_flow_usd,
@@ -73,6 +75,18 @@ bounds AS (
         min(borrow_to_repay_ratio) AS lo7, max(borrow_to_repay_ratio) AS hi7
     FROM features2
 ),
+scaled AS (
+    SELECT f.*,
+        CASE WHEN hi1 > 0 AND hi1 > lo1 THEN (total_deposit_usd - lo1) / (hi1 - lo1) ELSE 0.0 END AS s1,
+        CASE WHEN hi2 > 0 AND hi2 > lo2 THEN (repay_count - lo2) / (hi2 - lo2) ELSE 0.0 END AS s2,
+        CASE WHEN hi3 > 0 AND hi3 > lo3 THEN (net_flow_usd - lo3) / (hi3 - lo3) ELSE 0.0 END AS s3,
+        CASE WHEN hi4 > 0 AND hi4 > lo4 THEN (activity_duration_days - lo4) / (hi4 - lo4) ELSE 0.0 END AS s4,
+        CASE WHEN hi5 > 0 AND hi5 > lo5 THEN (avg_daily_transactions - lo5) / (hi5 - lo5) ELSE 0.0 END AS s5,
+        CASE WHEN hi6 > 0 AND hi6 > lo6 THEN 1.0 - (borrow_count - lo6) / (hi6 - lo6) ELSE 1.0 END AS s6,
+        CASE WHEN hi7 > 0 AND hi7 > lo7 THEN 1.0 - (borrow_to_repay_ratio - lo7) / (hi7 - lo7) ELSE 1.0 END AS s7,
+        1.0 - liquidation_flag AS s8
+    FROM features2 f, bounds
+),
 raw AS (
     SELECT f.userWallet,
         CASE WHEN hi1 > 0 AND hi1 > lo1 THEN (total_deposit_usd - lo1) / (hi1 - lo1) ELSE 0.0 END * CAST(0.25 AS DOUBLE)
@@ -92,6 +106,29 @@ scores AS (
              ELSE (raw_score - min(raw_score) OVER ()) / (max(raw_score) OVER () - min(raw_score) OVER ()) * 1000.0
         END AS credit_score
     FROM raw
+),
+scored AS (
+    SELECT f.*, s.credit_score FROM features2 f JOIN scores s USING (userWallet)
+),
+banded AS (
+    SELECT userWallet, credit_score,
+        CASE WHEN credit_score >= 0 AND credit_score < 1000 THEN CAST(floor(credit_score / 100) AS INTEGER) + 1 END
+            AS band
+    FROM scores
+)
+"""
+
+# Payload numbers of every row, read as preparation reads them.
+_PAYLOAD = """
+WITH p AS (
+    SELECT logId,
+        CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+             THEN coalesce(TRY_CAST(trim(json_extract_string(actionData, '$.amount')) AS DOUBLE), 0.0)
+             ELSE 0.0 END AS amount,
+        CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+             THEN coalesce(TRY_CAST(trim(json_extract_string(actionData, '$.assetPriceUSD')) AS DOUBLE), 0.0)
+             ELSE 0.0 END AS assetPriceUSD
+    FROM wallet_transactions
 )
 """
 
@@ -106,6 +143,83 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "payload_amount": _PAYLOAD + "SELECT logId, amount FROM p",
+    "payload_price": _PAYLOAD + "SELECT logId, assetPriceUSD FROM p",
+    "amount_usd": _PAYLOAD + "SELECT logId, amount * assetPriceUSD AS amountUSD FROM p",
+    "activity_duration": _SCORING_CHAIN + "SELECT userWallet, activity_duration_days FROM features2",
+    "daily_rate": _SCORING_CHAIN + "SELECT userWallet, avg_daily_transactions FROM features2",
+    "net_flow": _SCORING_CHAIN + "SELECT userWallet, net_flow_usd FROM features2",
+    "borrow_repay_ratio": _SCORING_CHAIN + "SELECT userWallet, borrow_to_repay_ratio FROM features2",
+    "usd_pivot": _SCORING_CHAIN + """
+        SELECT a.userWallet, total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd,
+            total_liquidation_usd
+        FROM agg a WHERE a.userWallet IN (
+            SELECT userWallet FROM wallet_transactions WHERE userWallet IS NOT NULL AND action IS NOT NULL)
+    """,
+    "scaled_features": _SCORING_CHAIN + """
+        SELECT userWallet, s1 AS scaled_total_deposit_usd, s2 AS scaled_repay_count, s3 AS scaled_net_flow_usd,
+            s4 AS scaled_activity_duration_days, s5 AS scaled_avg_daily_transactions, s6 AS scaled_borrow_count,
+            s7 AS scaled_borrow_to_repay_ratio, s8 AS scaled_liquidation_flag
+        FROM scaled
+    """,
+    "raw_score": _SCORING_CHAIN + "SELECT userWallet, raw_score FROM raw",
+    "feature_bounds": _SCORING_CHAIN + """
+        SELECT lo1, hi1, lo2, hi2, lo3, hi3, lo4, hi4, lo5, hi5, lo6, hi6, lo7, hi7,
+            CAST(min(liquidation_flag) AS DOUBLE), CAST(max(liquidation_flag) AS DOUBLE),
+            (SELECT min(raw_score) FROM raw), (SELECT max(raw_score) FROM raw)
+        FROM features2, bounds
+        GROUP BY lo1, hi1, lo2, hi2, lo3, hi3, lo4, hi4, lo5, hi5, lo6, hi6, lo7, hi7
+    """,
+    "score_band": _SCORING_CHAIN + """
+        SELECT x.userWallet, x.credit_score, x.band, b.score_range
+        FROM banded x LEFT JOIN score_bands b ON b.band = x.band
+    """,
+    "score_distribution_inclusive": _SCORING_CHAIN + """
+        , inclusive AS (
+            SELECT CASE WHEN credit_score = 1000 THEN 10 ELSE band END AS band FROM banded
+        )
+        SELECT b.band, b.score_range, count(x.band) AS wallet_count
+        FROM score_bands b LEFT JOIN inclusive x ON x.band = b.band
+        GROUP BY b.band, b.score_range ORDER BY b.band
+    """,
+    "top_wallets": _SCORING_CHAIN + """
+        SELECT userWallet, credit_score, total_deposit_usd, repay_count, liquidation_flag, borrow_to_repay_ratio
+        FROM scored WHERE NOT isnan(credit_score) ORDER BY credit_score DESC, userWallet LIMIT 5
+    """,
+    "bottom_wallets": _SCORING_CHAIN + """
+        SELECT userWallet, credit_score, total_deposit_usd, repay_count, liquidation_flag, borrow_to_repay_ratio
+        FROM scored WHERE NOT isnan(credit_score) ORDER BY credit_score ASC, userWallet LIMIT 5
+    """,
+    "cohort_profile": _SCORING_CHAIN + """
+        SELECT CASE WHEN credit_score < 300 THEN 'low' WHEN credit_score >= 700 THEN 'high' ELSE 'middle' END
+                AS cohort,
+            count(*) AS wallets,
+            avg(CASE WHEN liquidation_flag = 1 THEN 1.0 ELSE 0.0 END) AS liquidated_share,
+            avg(CASE WHEN borrow_to_repay_ratio = 10.0 THEN 1.0 ELSE 0.0 END) AS capped_ratio_share,
+            median(total_deposit_usd) AS median_total_deposit_usd,
+            median(CAST(repay_count AS DOUBLE)) AS median_repay_count,
+            median(net_flow_usd) AS median_net_flow_usd,
+            median(CAST(activity_duration_days AS DOUBLE)) AS median_activity_duration_days,
+            median(avg_daily_transactions) AS median_avg_daily_transactions,
+            median(CAST(borrow_count AS DOUBLE)) AS median_borrow_count
+        FROM scored GROUP BY 1
+    """,
+    "wallet_lookup": _SCORING_CHAIN + """
+        , busiest AS (
+            SELECT userWallet FROM wallet_transactions WHERE userWallet IS NOT NULL
+            GROUP BY userWallet ORDER BY count(*) DESC, userWallet LIMIT 1
+        )
+        SELECT x.userWallet, x.credit_score, x.band, b.score_range,
+            (SELECT count(*) FROM scores s WHERE s.credit_score > x.credit_score) + 1 AS rank,
+            (SELECT count(*) FROM scores) AS wallets
+        FROM banded x JOIN busiest USING (userWallet) LEFT JOIN score_bands b ON b.band = x.band
+    """,
+    "duplicate_records": """
+        SELECT logId, count(*) AS copies,
+            count(DISTINCT (_id, userWallet, network, protocol, txHash, logId, timestamp, blockNumber, action,
+                actionData, __v, createdAt, updatedAt)) = 1 AS identical
+        FROM wallet_transactions GROUP BY logId HAVING count(*) > 1
+    """,
     "keyed_transactions": """
         SELECT logId, userWallet, action, txHash FROM wallet_transactions WHERE userWallet IS NOT NULL
     """,
@@ -166,10 +280,6 @@ ORACLE_SQL: dict[str, str] = {
         SELECT userWallet, credit_score FROM scores
     """,
     "score_distribution": _SCORING_CHAIN + """
-        , banded AS (
-            SELECT CAST(floor(credit_score / 100) AS INTEGER) + 1 AS band
-            FROM scores WHERE credit_score >= 0 AND credit_score < 1000
-        )
         SELECT b.band, b.score_range, count(x.band) AS wallet_count
         FROM score_bands b LEFT JOIN banded x ON x.band = b.band
         GROUP BY b.band, b.score_range ORDER BY b.band

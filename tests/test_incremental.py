@@ -6,7 +6,6 @@ import math
 import os
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators import features as feat
