@@ -32,11 +32,14 @@ def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
 
 
 def reserve_keys(reserves: DataFrame) -> DataFrame:
-    """``_reserve_key`` (upper-cased, trimmed symbol), ``asset_symbol`` and ``decimals``."""
-    return reserves.select(
-        trimmed_upper(F.col("asset_symbol")).alias("_reserve_key"),
-        F.col("asset_symbol"),
-        F.col("decimals").cast("int").alias("decimals"),
+    """``_reserve_key`` (upper-cased, trimmed symbol), ``asset_symbol`` and ``decimals``.
+
+    One row per key, so joining it never multiplies log rows even if two
+    listed symbols differ only in case or spaces.
+    """
+    return reserves.groupBy(trimmed_upper(F.col("asset_symbol")).alias("_reserve_key")).agg(
+        F.min("asset_symbol").alias("asset_symbol"),
+        F.min(F.col("decimals").cast("int")).alias("decimals"),
     )
 
 

@@ -6,8 +6,9 @@ without regard to how they scale, and share one chain of common table
 expressions for the scoring model.
 """
 
-# Typed rows, features and scores of the default scorecard, as SQL.
-_SCORING_CHAIN = """
+# Typed rows, features and scores of the default scorecard, as SQL. The USD
+# value of a row is ``{usd}`` over the ``priced`` rows (amount, price, decimals).
+_CHAIN_TEMPLATE = """
 WITH typed AS (
     SELECT
         userWallet, txHash, action, logId,
@@ -17,11 +18,16 @@ WITH typed AS (
              ELSE 0.0 END AS amount,
         CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
              THEN coalesce(TRY_CAST(trim(json_extract_string(actionData, '$.assetPriceUSD')) AS DOUBLE), 0.0)
-             ELSE 0.0 END AS price
+             ELSE 0.0 END AS price,
+        CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+             THEN CASE WHEN json_exists(actionData, '$.assetSymbol')
+                       THEN json_extract_string(actionData, '$.assetSymbol') ELSE 'UNKNOWN' END
+             ELSE 'UNKNOWN' END AS symbol,
+        timestamp
     FROM wallet_transactions
 ),
 priced AS (
-    SELECT *, amount * price AS usd FROM typed
+    SELECT t.*, {usd} AS usd FROM typed t {join}
 ),
 agg AS (
     SELECT
@@ -118,6 +124,62 @@ banded AS (
 )
 """
 
+_SCORING_CHAIN = _CHAIN_TEMPLATE.replace("{usd}", "t.amount * t.price").replace("{join}", "")
+_DECIMAL_CHAIN = _CHAIN_TEMPLATE.replace(
+    "{usd}", "coalesce(t.amount / pow(10.0, r.decimals) * t.price, 0.0)"
+).replace(
+    "{join}",
+    "LEFT JOIN (SELECT upper(trim(asset_symbol)) AS k, min(decimals) AS decimals FROM asset_reserves GROUP BY 1) r"
+    " ON upper(trim(t.symbol)) = r.k",
+)
+
+# Feature values by name, for scorecards read from the scorecard table.
+_CARD_SCORES = _SCORING_CHAIN + """
+, long AS (
+    UNPIVOT (
+        SELECT userWallet,
+            CAST(total_transactions AS DOUBLE) AS total_transactions,
+            CAST(deposit_count AS DOUBLE) AS deposit_count, CAST(borrow_count AS DOUBLE) AS borrow_count,
+            CAST(repay_count AS DOUBLE) AS repay_count, CAST(redeem_count AS DOUBLE) AS redeem_count,
+            CAST(liquidation_count AS DOUBLE) AS liquidation_count,
+            total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd, total_liquidation_usd,
+            CAST(activity_duration_days AS DOUBLE) AS activity_duration_days,
+            avg_daily_transactions, net_flow_usd, borrow_to_repay_ratio,
+            CAST(liquidation_flag AS DOUBLE) AS liquidation_flag
+        FROM features2
+    ) ON COLUMNS(* EXCLUDE (userWallet)) INTO NAME feature VALUE x
+),
+fbounds AS (
+    SELECT feature, min(x) FILTER (WHERE NOT isnan(x)) AS lo, max(x) FILTER (WHERE NOT isnan(x)) AS hi
+    FROM long GROUP BY feature
+),
+terms AS (
+    SELECT card_id, position, feature, scaling, CAST(weight AS DOUBLE) AS weight FROM scorecard_weights
+),
+contrib AS (
+    SELECT t.card_id, w.userWallet,
+        t.weight * CASE
+            WHEN l.x IS NULL THEN 0.0
+            WHEN t.scaling = 'benefit' THEN CASE WHEN b.hi > 0 AND b.hi > b.lo THEN (l.x - b.lo) / (b.hi - b.lo) ELSE 0.0 END
+            WHEN t.scaling = 'penalty' THEN CASE WHEN b.hi > 0 AND b.hi > b.lo THEN 1.0 - (l.x - b.lo) / (b.hi - b.lo) ELSE 1.0 END
+            ELSE 1.0 - l.x END AS c
+    FROM terms t CROSS JOIN (SELECT DISTINCT userWallet FROM features2) w
+    LEFT JOIN long l ON l.userWallet = w.userWallet AND l.feature = t.feature
+    LEFT JOIN fbounds b ON b.feature = t.feature
+),
+card_raw AS (
+    SELECT card_id, userWallet, sum(c) AS raw_score FROM contrib GROUP BY card_id, userWallet
+),
+card_scores AS (
+    SELECT card_id, userWallet, raw_score,
+        CASE WHEN max(raw_score) OVER (PARTITION BY card_id) = min(raw_score) OVER (PARTITION BY card_id) THEN 500.0
+             ELSE (raw_score - min(raw_score) OVER (PARTITION BY card_id))
+                  / (max(raw_score) OVER (PARTITION BY card_id) - min(raw_score) OVER (PARTITION BY card_id)) * 1000.0
+        END AS credit_score
+    FROM card_raw
+)
+"""
+
 # Payload numbers of every row, read as preparation reads them.
 _PAYLOAD = """
 WITH p AS (
@@ -143,6 +205,37 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "custom_weights": _CARD_SCORES + "SELECT card_id, userWallet, raw_score, credit_score FROM card_scores",
+    "decimal_adjusted_scores": _DECIMAL_CHAIN + "SELECT userWallet, credit_score FROM scores",
+    "asset_action_totals": _SCORING_CHAIN + """
+        SELECT symbol AS assetSymbol, action, count(*) AS rows, sum(amount) AS amount_sum, sum(usd) AS usd_sum
+        FROM priced
+        WHERE action IN ('deposit', 'borrow', 'repay', 'redeemunderlying', 'liquidationcall')
+        GROUP BY symbol, action
+    """,
+    "wallet_asset_usd": _DECIMAL_CHAIN + """
+        , listed AS (
+            SELECT t.*, r.reserve, t.amount / pow(10.0, r.decimals) * t.price AS whole_usd
+            FROM typed t JOIN (
+                SELECT upper(trim(asset_symbol)) AS k, min(asset_symbol) AS reserve, min(decimals) AS decimals
+                FROM asset_reserves GROUP BY 1
+            ) r ON upper(trim(t.symbol)) = r.k
+            WHERE t.userWallet IS NOT NULL
+        )
+        SELECT userWallet, reserve AS asset_symbol, count(*) AS rows,
+            coalesce(sum(whole_usd) FILTER (WHERE action = 'deposit'), 0.0) AS deposit_usd,
+            coalesce(sum(whole_usd) FILTER (WHERE action = 'borrow'), 0.0) AS borrow_usd,
+            coalesce(sum(whole_usd) FILTER (WHERE action = 'repay'), 0.0) AS repay_usd,
+            coalesce(sum(whole_usd) FILTER (WHERE action = 'redeemunderlying'), 0.0) AS redeem_usd
+        FROM listed GROUP BY userWallet, reserve
+    """,
+    "daily_action_totals": _SCORING_CHAIN + """
+        SELECT DATE '1970-01-01' + CAST(floor(ts_micros / 86400000000.0) AS INTEGER) AS day, action,
+            count(*) AS rows, count(DISTINCT userWallet) AS wallets,
+            coalesce(sum(usd) FILTER (WHERE NOT isnan(usd)), 0.0) AS usd_total
+        FROM priced WHERE ts_micros IS NOT NULL AND action IS NOT NULL
+        GROUP BY 1, action
+    """,
     "payload_amount": _PAYLOAD + "SELECT logId, amount FROM p",
     "payload_price": _PAYLOAD + "SELECT logId, assetPriceUSD FROM p",
     "amount_usd": _PAYLOAD + "SELECT logId, amount * assetPriceUSD AS amountUSD FROM p",
