@@ -24,7 +24,7 @@ WITH typed AS (
                        THEN json_extract_string(actionData, '$.assetSymbol') ELSE 'UNKNOWN' END
              ELSE 'UNKNOWN' END AS symbol,
         timestamp
-    FROM wallet_transactions
+    FROM {source}
 ),
 priced AS (
     SELECT t.*, {usd} AS usd FROM typed t {join}
@@ -124,17 +124,25 @@ banded AS (
 )
 """
 
-_SCORING_CHAIN = _CHAIN_TEMPLATE.replace("{usd}", "t.amount * t.price").replace("{join}", "")
+_PLAIN = _CHAIN_TEMPLATE.replace("{usd}", "t.amount * t.price").replace("{join}", "")
+_SCORING_CHAIN = _PLAIN.replace("{source}", "wallet_transactions")
+# The log with every wallet spelling folded to its trimmed lower-case form.
+_CANONICAL_CHAIN = _PLAIN.replace(
+    "{source}", "(SELECT * REPLACE (lower(trim(userWallet)) AS userWallet) FROM wallet_transactions)"
+)
+# The log with one row per logId (copies of a record are identical).
+_DEDUPLICATED_CHAIN = _PLAIN.replace("{source}", "(SELECT DISTINCT ON (logId) * FROM wallet_transactions)")
 _DECIMAL_CHAIN = _CHAIN_TEMPLATE.replace(
     "{usd}", "coalesce(t.amount / pow(10.0, r.decimals) * t.price, 0.0)"
 ).replace(
     "{join}",
     "LEFT JOIN (SELECT upper(trim(asset_symbol)) AS k, min(decimals) AS decimals FROM asset_reserves GROUP BY 1) r"
     " ON upper(trim(t.symbol)) = r.k",
-)
+).replace("{source}", "wallet_transactions")
 
-# Feature values by name, for scorecards read from the scorecard table.
-_CARD_SCORES = _SCORING_CHAIN + """
+# Feature values by name, scored under every card of ``{terms}`` (card_id,
+# position, feature, scaling, weight).
+_CARD_TEMPLATE = _SCORING_CHAIN + """
 , long AS (
     UNPIVOT (
         SELECT userWallet,
@@ -154,7 +162,7 @@ fbounds AS (
     FROM long GROUP BY feature
 ),
 terms AS (
-    SELECT card_id, position, feature, scaling, CAST(weight AS DOUBLE) AS weight FROM scorecard_weights
+    SELECT card_id, position, feature, scaling, CAST(weight AS DOUBLE) AS weight FROM {terms}
 ),
 contrib AS (
     SELECT t.card_id, w.userWallet,
@@ -180,6 +188,18 @@ card_scores AS (
 )
 """
 
+_CARD_SCORES = _CARD_TEMPLATE.replace("{terms}", "scorecard_weights")
+# The default card with one term's weight set to zero, once per term (card_id = that feature).
+_ABLATION_TERMS = """(
+    SELECT d.feature AS card_id, t.position, t.feature, t.scaling,
+        CASE WHEN t.position = d.position THEN 0.0 ELSE CAST(t.weight AS DOUBLE) END AS weight
+    FROM scorecard_weights t JOIN scorecard_weights d ON d.card_id = 'default'
+    WHERE t.card_id = 'default'
+    UNION ALL
+    SELECT card_id, position, feature, scaling, weight FROM scorecard_weights WHERE card_id = 'default'
+)"""
+_ABLATION_SCORES = _CARD_TEMPLATE.replace("{terms}", _ABLATION_TERMS)
+
 # Payload numbers of every row, read as preparation reads them.
 _PAYLOAD = """
 WITH p AS (
@@ -205,6 +225,13 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "canonical_wallet_scores": _CANONICAL_CHAIN + "SELECT userWallet AS canonical_wallet, credit_score FROM scores",
+    "deduplicated_scores": _DEDUPLICATED_CHAIN + "SELECT userWallet, credit_score FROM scores",
+    "feature_ablation_scores": _ABLATION_SCORES + """
+        SELECT a.card_id AS dropped_feature, a.userWallet, a.credit_score, f.credit_score - a.credit_score AS delta
+        FROM card_scores a JOIN card_scores f ON f.card_id = 'default' AND f.userWallet = a.userWallet
+        WHERE a.card_id <> 'default'
+    """,
     "custom_weights": _CARD_SCORES + "SELECT card_id, userWallet, raw_score, credit_score FROM card_scores",
     "decimal_adjusted_scores": _DECIMAL_CHAIN + "SELECT userWallet, credit_score FROM scores",
     "asset_action_totals": _SCORING_CHAIN + """
