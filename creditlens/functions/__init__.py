@@ -25,6 +25,7 @@ from creditlens.functions.numeric import (
     finite_or_zero,
     guarded_ratio,
     nan_to_null,
+    net_flow,
     occurred,
     usd_value,
     utc_day,
@@ -46,6 +47,7 @@ __all__ = [
     "json_fields",
     "json_map",
     "nan_to_null",
+    "net_flow",
     "object_id",
     "occurred",
     "payload_has",

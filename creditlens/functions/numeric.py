@@ -48,6 +48,11 @@ def daily_rate(count: Column, days: Column) -> Column:
     return count.cast("double") / days.cast("double")
 
 
+def net_flow(inflow: Column, outflow: Column) -> Column:
+    """Inflow minus outflow (deposits minus redemptions); may be negative."""
+    return inflow - outflow
+
+
 def guarded_ratio(num: Column, den: Column) -> Column:
     """``num / den`` if ``den > 0``; else 1 if ``num > 0``; else 0."""
     return (

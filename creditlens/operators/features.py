@@ -26,6 +26,7 @@ from creditlens.functions import (
     finite_or_zero,
     guarded_ratio,
     nan_to_null,
+    net_flow,
     occurred,
 )
 
@@ -250,7 +251,7 @@ def derive_features(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         *[usd[u].alias(u) for _, _, u in ACTIONS],
         days.cast("bigint").alias("activity_duration_days"),
         daily_rate(total, days).alias("avg_daily_transactions"),
-        (usd["total_deposit_usd"] - usd["total_redeem_usd"]).alias("net_flow_usd"),
+        net_flow(usd["total_deposit_usd"], usd["total_redeem_usd"]).alias("net_flow_usd"),
         ratio.alias("borrow_to_repay_ratio"),
         occurred(F.coalesce(F.col("liquidation_count"), F.lit(0))).alias("liquidation_flag"),
     ).select(*by, *FEATURE_NAMES)

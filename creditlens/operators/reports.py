@@ -94,6 +94,11 @@ def score_distribution(
     )
 
 
+def insight_columns(scored: DataFrame) -> DataFrame:
+    """The columns shown next to a score in reports: wallet, score and the features that explain it."""
+    return scored.select(*INSIGHT_COLUMNS)
+
+
 def _finite_scores(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("credit_score").isNotNull() & ~F.isnan("credit_score"))
 

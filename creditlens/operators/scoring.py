@@ -170,6 +170,11 @@ def score(
     return scored if keep_raw else scored.drop("raw_score")
 
 
+def score_table(scored: DataFrame) -> DataFrame:
+    """Wallet to score: the two columns a score table delivers."""
+    return scored.select(WALLET, "credit_score")
+
+
 def contributions(
     features: DataFrame, card: Scorecard = DEFAULT_CARD, by: Sequence[str] = ()
 ) -> DataFrame:
