@@ -188,6 +188,30 @@ card_scores AS (
 )
 """
 
+# The log plus the decodable records of the export batch.
+_WITH_BATCH = """(
+    SELECT _id, userWallet, txHash, logId, timestamp, action, actionData FROM wallet_transactions
+    UNION ALL
+    SELECT CAST(line -> '_id' AS VARCHAR), line ->> 'userWallet', line ->> 'txHash', line ->> 'logId',
+        TRY_CAST(line ->> 'timestamp' AS DOUBLE), line ->> 'action', CAST(line -> 'actionData' AS VARCHAR)
+    FROM export_lines
+    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+)"""
+_AFTER_BATCH_CHAIN = _PLAIN.replace("{source}", _WITH_BATCH)
+
+# Month starts at which monthly_score_history scores the population, as epoch seconds.
+_CUTOFFS = ("2021-05-01", "2021-06-01", "2021-07-01", "2021-08-01", "2021-09-01")
+
+
+def _before(cutoff: str) -> str:
+    source = (
+        f"(SELECT * FROM wallet_transactions WHERE timestamp IS NOT NULL "
+        f"AND timestamp < epoch(TIMESTAMP '{cutoff} 00:00:00'))"
+    )
+    chain = _PLAIN.replace("{source}", source)
+    return f"SELECT TIMESTAMP '{cutoff} 00:00:00' AS cutoff, * FROM ({chain} SELECT userWallet, credit_score FROM scores)"
+
+
 _CARD_SCORES = _CARD_TEMPLATE.replace("{terms}", "scorecard_weights")
 # The default card with one term's weight set to zero, once per term (card_id = that feature).
 _ABLATION_TERMS = """(
@@ -225,6 +249,15 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "score_changes": f"""
+        SELECT coalesce(b.userWallet, a.userWallet) AS userWallet, b.credit_score AS score_before,
+            a.credit_score AS score_after, a.credit_score - b.credit_score AS delta,
+            b.credit_score IS NULL AS new_wallet
+        FROM ({_SCORING_CHAIN} SELECT userWallet, credit_score FROM scores) b
+        FULL OUTER JOIN ({_AFTER_BATCH_CHAIN} SELECT userWallet, credit_score FROM scores) a
+        ON a.userWallet = b.userWallet
+    """,
+    "monthly_score_history": "\nUNION ALL\n".join(_before(c) for c in _CUTOFFS),
     "canonical_wallet_scores": _CANONICAL_CHAIN + "SELECT userWallet AS canonical_wallet, credit_score FROM scores",
     "deduplicated_scores": _DEDUPLICATED_CHAIN + "SELECT userWallet, credit_score FROM scores",
     "feature_ablation_scores": _ABLATION_SCORES + """
