@@ -51,8 +51,9 @@ agg AS (
 ),
 features AS (
     SELECT
-        userWallet, total_transactions, deposit_count, borrow_count, repay_count, redeem_count,
-        liquidation_count, total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd,
+        userWallet, total_transactions, make_timestamp(first_micros) AS first_transaction_date,
+        make_timestamp(last_micros) AS last_transaction_date, deposit_count, borrow_count, repay_count,
+        redeem_count, liquidation_count, total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd,
         total_liquidation_usd,
         greatest(coalesce(CAST(floor((last_micros - first_micros) / 86400000000.0) AS BIGINT), 1), 1)
             AS activity_duration_days,
@@ -224,6 +225,29 @@ _ABLATION_TERMS = """(
 )"""
 _ABLATION_SCORES = _CARD_TEMPLATE.replace("{terms}", _ABLATION_TERMS)
 
+# The 19 feature columns in table order.
+_FEATURE_COLUMNS = """userWallet, total_transactions, first_transaction_date, last_transaction_date,
+    deposit_count, borrow_count, repay_count, redeem_count, liquidation_count,
+    total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd, total_liquidation_usd,
+    activity_duration_days, avg_daily_transactions, net_flow_usd, borrow_to_repay_ratio, liquidation_flag"""
+
+# A payload key read as a number, or null when absent, null, empty or not numeric.
+def _number(key: str) -> str:
+    return (
+        "CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT' "
+        f"THEN TRY_CAST(trim(json_extract_string(actionData, '$.{key}')) AS DOUBLE) END"
+    )
+
+
+def _text(key: str) -> str:
+    return (
+        "CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT' "
+        f"THEN json_extract_string(actionData, '$.{key}') END"
+    )
+
+
+_RESERVE_KEYS = "(SELECT upper(trim(asset_symbol)) AS k, min(decimals) AS decimals FROM asset_reserves GROUP BY 1)"
+
 # Payload numbers of every row, read as preparation reads them.
 _PAYLOAD = """
 WITH p AS (
@@ -249,6 +273,83 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "wallet_feature_table": _SCORING_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
+    "scored_wallets": _SCORING_CHAIN + f"SELECT {_FEATURE_COLUMNS}, credit_score FROM scored",
+    "decimal_adjusted_features": _DECIMAL_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
+    "activity_span": _SCORING_CHAIN + "SELECT userWallet, first_transaction_date, last_transaction_date FROM features2",
+    "activity_with_totals": _SCORING_CHAIN + """
+        SELECT userWallet, total_transactions, first_transaction_date, last_transaction_date,
+            deposit_count, borrow_count, repay_count, redeem_count, liquidation_count,
+            total_deposit_usd, total_borrow_usd, total_repay_usd, total_redeem_usd, total_liquidation_usd
+        FROM features2
+    """,
+    "epoch_time": """
+        SELECT logId, timestamp, make_timestamp(CAST(trunc(timestamp * 1000000) AS BIGINT)) AS event_time
+        FROM wallet_transactions
+    """,
+    "object_id": """
+        SELECT logId,
+            CASE WHEN json_valid(_id) AND json_type(_id) = 'OBJECT' THEN json_extract_string(_id, '$."$oid"') END AS oid
+        FROM wallet_transactions
+    """,
+    "dropped_row_summary": _SCORING_CHAIN + f"""
+        , flags AS (
+            SELECT
+                count(*) FILTER (WHERE userWallet IS NULL) AS null_wallet,
+                count(*) FILTER (WHERE action IS NULL) AS null_action,
+                count(*) FILTER (WHERE action IS NOT NULL AND action NOT IN
+                    ('deposit', 'borrow', 'repay', 'redeemunderlying', 'liquidationcall')) AS unknown_action,
+                count(*) FILTER (WHERE timestamp IS NULL) AS null_timestamp,
+                count(*) FILTER (WHERE NOT coalesce(json_valid(actionData) AND json_type(actionData) = 'OBJECT', false))
+                    AS payload_not_object,
+                count(*) FILTER (WHERE {_number('amount')} IS NULL) AS amount_defaulted,
+                count(*) FILTER (WHERE {_number('assetPriceUSD')} IS NULL) AS price_defaulted,
+                count(*) FILTER (WHERE NOT coalesce(json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+                    AND json_exists(actionData, '$.assetSymbol'), false)) AS symbol_unknown,
+                count(*) FILTER (WHERE NOT coalesce(json_valid(createdAt) AND json_type(createdAt) = 'OBJECT'
+                    AND TRY_CAST(json_extract_string(createdAt, '$."$date"') AS TIMESTAMPTZ) IS NOT NULL, false))
+                    AS bad_created_at,
+                count(*) - count(DISTINCT logId) AS extra_copy
+            FROM wallet_transactions
+        )
+        SELECT reason, rows FROM flags UNPIVOT (rows FOR reason IN (
+            null_wallet, null_action, unknown_action, null_timestamp, payload_not_object,
+            amount_defaulted, price_defaulted, symbol_unknown, bad_created_at, extra_copy))
+    """,
+    "daily_asset_prices": f"""
+        WITH obs AS (
+            SELECT DATE '1970-01-01' + CAST(floor(CAST(trunc(timestamp * 1000000) AS BIGINT) / 86400000000.0) AS INTEGER)
+                    AS day,
+                upper(trim({_text('assetSymbol')})) AS asset_symbol,
+                {_number('assetPriceUSD')} AS price
+            FROM wallet_transactions WHERE timestamp IS NOT NULL
+        )
+        SELECT day, asset_symbol, count(*) AS observations, min(price) AS min_price, max(price) AS max_price,
+            avg(price) AS avg_price
+        FROM obs WHERE price > 0 AND NOT isnan(price) AND length(asset_symbol) > 0
+        GROUP BY day, asset_symbol
+    """,
+    "liquidation_details": f"""
+        WITH legs AS (
+            SELECT logId, userWallet,
+                make_timestamp(CAST(trunc(timestamp * 1000000) AS BIGINT)) AS event_time,
+                {_text('liquidatorId')} AS liquidator,
+                {_text('collateralReserveSymbol')} AS collateral_symbol,
+                {_text('principalReserveSymbol')} AS principal_symbol,
+                {_number('collateralAmount')} AS collateral_amount,
+                {_number('principalAmount')} AS principal_amount,
+                {_number('collateralAssetPriceUSD')} AS collateral_price,
+                {_number('borrowAssetPriceUSD')} AS principal_price
+            FROM wallet_transactions
+            WHERE action = 'liquidationcall' AND json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+        )
+        SELECT l.*,
+            l.collateral_amount / pow(10.0, c.decimals) * l.collateral_price AS collateral_usd,
+            l.principal_amount / pow(10.0, p.decimals) * l.principal_price AS principal_usd
+        FROM legs l
+        LEFT JOIN {_RESERVE_KEYS} c ON c.k = upper(trim(l.collateral_symbol))
+        LEFT JOIN {_RESERVE_KEYS} p ON p.k = upper(trim(l.principal_symbol))
+    """,
     "score_changes": f"""
         SELECT coalesce(b.userWallet, a.userWallet) AS userWallet, b.credit_score AS score_before,
             a.credit_score AS score_after, a.credit_score - b.credit_score AS delta,
