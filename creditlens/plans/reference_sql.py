@@ -246,6 +246,42 @@ def _text(key: str) -> str:
     )
 
 
+# A wrapped {"$date": ...} field as a UTC timestamp, null unless it is an object holding a parseable date.
+def _date(col: str) -> str:
+    return (
+        f"CASE WHEN json_valid({col}) AND json_type({col}) = 'OBJECT' "
+        f"THEN timezone('UTC', TRY_CAST(json_extract_string({col}, '$.\"$date\"') AS TIMESTAMPTZ)) END"
+    )
+
+
+def _typed(source: str, extra: str = "") -> str:
+    """Typed rows of ``source`` (prepared_transactions' columns), ``extra`` columns first."""
+    return f"""
+        SELECT {extra}
+            CASE WHEN json_valid(_id) AND json_type(_id) = 'OBJECT' THEN json_extract_string(_id, '$."$oid"') END AS _id,
+            userWallet, txHash, make_timestamp(CAST(trunc(timestamp * 1000000) AS BIGINT)) AS timestamp, action,
+            {_date('createdAt')} AS createdAt, {_date('updatedAt')} AS updatedAt,
+            coalesce({_number('amount')}, 0.0) AS amount,
+            CASE WHEN json_valid(actionData) AND json_type(actionData) = 'OBJECT'
+                 THEN CASE WHEN json_exists(actionData, '$.assetSymbol')
+                           THEN json_extract_string(actionData, '$.assetSymbol') ELSE 'UNKNOWN' END
+                 ELSE 'UNKNOWN' END AS assetSymbol,
+            coalesce({_number('assetPriceUSD')}, 0.0) AS assetPriceUSD,
+            coalesce({_number('amount')}, 0.0) * coalesce({_number('assetPriceUSD')}, 0.0) AS amountUSD,
+            logId
+        FROM {source}
+    """
+
+
+# Decodable export records with every field of the log.
+_BATCH_RECORDS = """(
+    SELECT line_no, CAST(line -> '_id' AS VARCHAR) AS _id, line ->> 'userWallet' AS userWallet,
+        line ->> 'txHash' AS txHash, line ->> 'logId' AS logId, TRY_CAST(line ->> 'timestamp' AS DOUBLE) AS timestamp,
+        line ->> 'action' AS action, CAST(line -> 'actionData' AS VARCHAR) AS actionData,
+        CAST(line -> 'createdAt' AS VARCHAR) AS createdAt, CAST(line -> 'updatedAt' AS VARCHAR) AS updatedAt
+    FROM export_lines WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+)"""
+
 _RESERVE_KEYS = "(SELECT upper(trim(asset_symbol)) AS k, min(decimals) AS decimals FROM asset_reserves GROUP BY 1)"
 
 # Payload numbers of every row, read as preparation reads them.
@@ -273,6 +309,49 @@ WITH kinds AS (
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "prepared_transactions": _typed("wallet_transactions"),
+    "deduplicated_transactions": _typed("(SELECT DISTINCT ON (logId) * FROM wallet_transactions)"),
+    "export_ingest": _typed(_BATCH_RECORDS, "line_no,"),
+    "payload_symbol": "SELECT logId, assetSymbol FROM (" + _typed("wallet_transactions") + ")",
+    "audit_dates": f"SELECT logId, {_date('createdAt')} AS created_at, {_date('updatedAt')} AS updated_at "
+    "FROM wallet_transactions",
+    "late_arrivals": f"""
+        SELECT DISTINCT ON (logId) logId, userWallet, event_time, created_at, lag_seconds FROM (
+            SELECT logId, userWallet,
+                make_timestamp(CAST(trunc(timestamp * 1000000) AS BIGINT)) AS event_time,
+                {_date('createdAt')} AS created_at,
+                (epoch_us({_date('createdAt')}) - CAST(trunc(timestamp * 1000000) AS BIGINT)) / 1000000.0
+                    AS lag_seconds
+            FROM wallet_transactions
+        ) WHERE lag_seconds > 86400
+    """,
+    "usd_by_action": _SCORING_CHAIN + """
+        SELECT userWallet, action, coalesce(sum(usd) FILTER (WHERE NOT isnan(usd)), 0.0) AS total_usd
+        FROM priced WHERE userWallet IS NOT NULL AND action IS NOT NULL GROUP BY userWallet, action
+    """,
+    "feature_upsert": _AFTER_BATCH_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
+    "wallet_features_stream": _SCORING_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
+    "streaming_scores": _SCORING_CHAIN + "SELECT userWallet, credit_score FROM scores",
+    "score_contributions": _SCORING_CHAIN + """
+        SELECT userWallet, position, feature, scaled_value, weight, scaled_value * weight AS contribution
+        FROM (
+            SELECT userWallet, 1 AS position, 'total_deposit_usd' AS feature, s1 AS scaled_value, 0.25 AS weight FROM scaled
+            UNION ALL SELECT userWallet, 2, 'repay_count', s2, 0.20 FROM scaled
+            UNION ALL SELECT userWallet, 3, 'net_flow_usd', s3, 0.15 FROM scaled
+            UNION ALL SELECT userWallet, 4, 'activity_duration_days', s4, 0.10 FROM scaled
+            UNION ALL SELECT userWallet, 5, 'avg_daily_transactions', s5, 0.05 FROM scaled
+            UNION ALL SELECT userWallet, 6, 'borrow_count', s6, 0.05 FROM scaled
+            UNION ALL SELECT userWallet, 7, 'borrow_to_repay_ratio', s7, 0.10 FROM scaled
+            UNION ALL SELECT userWallet, 8, 'liquidation_flag', s8, 0.10 FROM scaled
+        )
+    """,
+    "wallet_segments": _SCORING_CHAIN + """
+        SELECT CASE WHEN liquidation_flag = 1 THEN 'liquidated' WHEN borrow_count > 0 THEN 'borrower'
+                    WHEN deposit_count > 0 THEN 'depositor' ELSE 'other' END AS segment,
+            count(*) AS wallets, min(credit_score) AS min_score, avg(credit_score) AS mean_score,
+            median(credit_score) AS median_score, max(credit_score) AS max_score
+        FROM scored GROUP BY 1
+    """,
     "wallet_feature_table": _SCORING_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
     "scored_wallets": _SCORING_CHAIN + f"SELECT {_FEATURE_COLUMNS}, credit_score FROM scored",
     "decimal_adjusted_features": _DECIMAL_CHAIN + f"SELECT {_FEATURE_COLUMNS} FROM features2",
@@ -390,6 +469,13 @@ ORACLE_SQL: dict[str, str] = {
             coalesce(sum(whole_usd) FILTER (WHERE action = 'redeemunderlying'), 0.0) AS redeem_usd
         FROM listed GROUP BY userWallet, reserve
     """,
+    "daily_action_totals_stream": _SCORING_CHAIN + """
+        SELECT DATE '1970-01-01' + CAST(floor(ts_micros / 86400000000.0) AS INTEGER) AS day, action,
+            count(*) AS rows, count(DISTINCT userWallet) AS wallets,
+            coalesce(sum(usd) FILTER (WHERE NOT isnan(usd)), 0.0) AS usd_total
+        FROM priced WHERE ts_micros IS NOT NULL AND action IS NOT NULL
+        GROUP BY 1, action
+    """,
     "daily_action_totals": _SCORING_CHAIN + """
         SELECT DATE '1970-01-01' + CAST(floor(ts_micros / 86400000000.0) AS INTEGER) AS day, action,
             count(*) AS rows, count(DISTINCT userWallet) AS wallets,
