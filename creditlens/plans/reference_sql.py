@@ -213,6 +213,13 @@ def _before(cutoff: str) -> str:
     return f"SELECT TIMESTAMP '{cutoff} 00:00:00' AS cutoff, * FROM ({chain} SELECT userWallet, credit_score FROM scores)"
 
 
+_MONTHLY = "\nUNION ALL\n".join(_before(c) for c in _CUTOFFS)
+
+_PREPARED = (
+    "_id", "userWallet", "txHash", "timestamp", "action", "createdAt", "updatedAt",
+    "amount", "assetSymbol", "assetPriceUSD", "amountUSD", "logId",
+)
+
 _CARD_SCORES = _CARD_TEMPLATE.replace("{terms}", "scorecard_weights")
 # The default card with one term's weight set to zero, once per term (card_id = that feature).
 _ABLATION_TERMS = """(
@@ -308,7 +315,61 @@ WITH kinds AS (
 )
 """
 
+def _merge_sql() -> str:
+    """The log's de-duplicated typed rows upserted with the export batch by logId."""
+    existing = _typed("(SELECT DISTINCT ON (logId) * FROM wallet_transactions)")
+    batch = _typed(_BATCH_RECORDS, "line_no,")
+    take = "(e.logId IS NULL OR coalesce(b.updatedAt > e.updatedAt, false))"
+    pick = ", ".join(f"CASE WHEN {take} THEN b.{c} ELSE e.{c} END AS {c}" for c in _PREPARED if c != "logId")
+    return f"""
+        WITH e AS ({existing}),
+        b AS (
+            SELECT * FROM ({batch}) WHERE logId IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY logId ORDER BY updatedAt DESC NULLS LAST, line_no DESC) = 1
+        )
+        SELECT {pick}, coalesce(e.logId, b.logId) AS logId
+        FROM e FULL OUTER JOIN b ON e.logId = b.logId
+    """
+
+
+def _strict_violations() -> str:
+    def has(col: str, key: str) -> str:
+        return f"coalesce(json_valid({col}) AND json_type({col}) = 'OBJECT' AND json_exists({col}, '$.{key}'), false)"
+
+    def bad_date(col: str) -> str:
+        return (
+            f"{has(col, chr(34) + '$date' + chr(34))} AND "
+            f"TRY_CAST(json_extract_string({col}, '$.\"$date\"') AS TIMESTAMPTZ) IS NULL"
+        )
+
+    def bad_number(key: str) -> str:
+        return f"{has('actionData', key)} AND TRY_CAST(trim(json_extract_string(actionData, '$.{key}')) AS DOUBLE) IS NULL"
+
+    checks = [
+        ("missing_oid", f"NOT {has('_id', chr(34) + '$oid' + chr(34))}"),
+        ("bad_created_at", bad_date("createdAt")),
+        ("bad_updated_at", bad_date("updatedAt")),
+        ("bad_amount", bad_number("amount")),
+        ("bad_price", bad_number("assetPriceUSD")),
+    ]
+    return "\nUNION\n".join(f"SELECT logId, '{r}' AS reason FROM wallet_transactions WHERE {c}" for r, c in checks)
+
+
 ORACLE_SQL: dict[str, str] = {
+    "strict_prepare_violations": _strict_violations(),
+    "transaction_merge": _merge_sql(),
+    "score_stability": f"""
+        WITH h AS ({_MONTHLY}),
+        m AS (
+            SELECT userWallet, cutoff, credit_score,
+                lag(cutoff) OVER (PARTITION BY userWallet ORDER BY cutoff) AS previous_cutoff,
+                lag(credit_score) OVER (PARTITION BY userWallet ORDER BY cutoff) AS previous_score
+            FROM h
+        )
+        SELECT userWallet, cutoff, previous_cutoff, credit_score, previous_score,
+            credit_score - previous_score AS change, abs(credit_score - previous_score) >= 100 AS large_move
+        FROM m WHERE previous_cutoff IS NOT NULL
+    """,
     "prepared_transactions": _typed("wallet_transactions"),
     "deduplicated_transactions": _typed("(SELECT DISTINCT ON (logId) * FROM wallet_transactions)"),
     "export_ingest": _typed(_BATCH_RECORDS, "line_no,"),
@@ -437,7 +498,7 @@ ORACLE_SQL: dict[str, str] = {
         FULL OUTER JOIN ({_AFTER_BATCH_CHAIN} SELECT userWallet, credit_score FROM scores) a
         ON a.userWallet = b.userWallet
     """,
-    "monthly_score_history": "\nUNION ALL\n".join(_before(c) for c in _CUTOFFS),
+    "monthly_score_history": _MONTHLY,
     "canonical_wallet_scores": _CANONICAL_CHAIN + "SELECT userWallet AS canonical_wallet, credit_score FROM scores",
     "deduplicated_scores": _DEDUPLICATED_CHAIN + "SELECT userWallet, credit_score FROM scores",
     "feature_ablation_scores": _ABLATION_SCORES + """
@@ -631,3 +692,6 @@ ORACLE_SQL: dict[str, str] = {
         ORDER BY credit_score DESC, userWallet LIMIT 10
     """,
 }
+
+# The report's returned rows are the ten-best leaderboard.
+ORACLE_SQL["credit_report"] = ORACLE_SQL["leaderboard"]
