@@ -236,6 +236,28 @@ def scaled_features(spark: SparkSession, table_dir: str) -> DataFrame:
     return scoring.scaled_features(materialized_features(spark, table_dir), DEFAULT_CARD)
 
 
+def _scaled_by(spark: SparkSession, table_dir: str, scaling: str) -> DataFrame:
+    terms = [t for t in DEFAULT_CARD.terms if t.scaling == scaling]
+    return scaled_features(spark, table_dir).select(WALLET, *[f"scaled_{t.feature}" for t in terms])
+
+
+def benefit_scaled_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The default card's benefit features min-max scaled over the population
+    (0 when the population maximum is not positive or equals the minimum)."""
+    return _scaled_by(spark, table_dir, "benefit")
+
+
+def penalty_scaled_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The default card's penalty features: one minus the min-max value (1 when
+    the population maximum is not positive or equals the minimum)."""
+    return _scaled_by(spark, table_dir, "penalty")
+
+
+def flag_scaled_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The default card's flag feature as its complement, one minus the flag."""
+    return _scaled_by(spark, table_dir, "flag")
+
+
 def raw_score(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each wallet's weighted raw score under the default scorecard."""
     return scoring.raw_score(materialized_features(spark, table_dir), DEFAULT_CARD).select(WALLET, "raw_score")

@@ -693,5 +693,21 @@ ORACLE_SQL: dict[str, str] = {
     """,
 }
 
+# Scaled features of one kind under the default card: benefits are terms 1-5,
+# penalties 6-7 and the flag term 8.
+ORACLE_SQL["scale_benefit"] = _SCORING_CHAIN + """
+    SELECT userWallet, s1 AS scaled_total_deposit_usd, s2 AS scaled_repay_count, s3 AS scaled_net_flow_usd,
+        s4 AS scaled_activity_duration_days, s5 AS scaled_avg_daily_transactions
+    FROM scaled
+"""
+ORACLE_SQL["scale_penalty"] = _SCORING_CHAIN + """
+    SELECT userWallet, s6 AS scaled_borrow_count, s7 AS scaled_borrow_to_repay_ratio FROM scaled
+"""
+ORACLE_SQL["scale_flag"] = _SCORING_CHAIN + "SELECT userWallet, s8 AS scaled_liquidation_flag FROM scaled"
+# Jobs that return the same table as another job.
+ORACLE_SQL["wallet_features"] = ORACLE_SQL["wallet_feature_table"]
+ORACLE_SQL["credit_score"] = ORACLE_SQL["scored_wallets"]
+ORACLE_SQL["score_table"] = ORACLE_SQL["wallet_credit_scores"]
+ORACLE_SQL["score_pipeline"] = ORACLE_SQL["wallet_credit_scores"]
 # The report's returned rows are the ten-best leaderboard.
 ORACLE_SQL["credit_report"] = ORACLE_SQL["leaderboard"]
