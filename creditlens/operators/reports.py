@@ -82,9 +82,11 @@ def score_distribution(
         .groupBy("band")
         .agg(F.count("*").alias("wallet_count"))
     )
+    # The counts hold at most one row per band number (1..10), so they are the
+    # side with a proven size; the band table itself is joined as it is.
     return (
-        F.broadcast(bands.select("band", "score_range"))
-        .join(counts, "band", "left")
+        bands.select("band", "score_range")
+        .join(F.broadcast(counts), "band", "left")
         .select(
             F.col("band").cast("int").alias("band"),
             "score_range",
