@@ -92,6 +92,42 @@ def wallet_asset_usd(tx: DataFrame, reserves: DataFrame) -> DataFrame:
     )
 
 
+def stable_flags(reserves: DataFrame) -> DataFrame:
+    """``asset_symbol`` (named as ``reserve_keys`` names it) and ``stable``.
+
+    A key counts as a stablecoin only when one of its listed reserves says so.
+    """
+    return reserves.groupBy(trimmed_upper(F.col("asset_symbol")).alias("_reserve_key")).agg(
+        F.min("asset_symbol").alias("asset_symbol"),
+        F.coalesce(F.bool_or(F.col("stable")), F.lit(False)).alias("stable"),
+    ).drop("_reserve_key")
+
+
+def wallet_stable_exposure(per_asset: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Per wallet: deposit and borrow USD in stablecoins and in other listed
+    assets, and the stablecoin share of borrowing (null without borrowing).
+
+    ``per_asset`` is ``wallet_asset_usd`` output, already one row per wallet
+    and listed asset, so this last aggregate combines few rows per wallet.
+    """
+    flags = checked_broadcast(stable_flags(reserves), MAX_BROADCAST_RESERVES)
+    joined = per_asset.join(flags, "asset_symbol")
+
+    def part(value: str, stable: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("stable") == F.lit(stable), F.col(value))), F.lit(0.0))
+
+    totals = joined.groupBy(WALLET).agg(
+        part("deposit_usd", True).alias("stable_deposit_usd"),
+        part("deposit_usd", False).alias("volatile_deposit_usd"),
+        part("borrow_usd", True).alias("stable_borrow_usd"),
+        part("borrow_usd", False).alias("volatile_borrow_usd"),
+    )
+    borrowed = F.col("stable_borrow_usd") + F.col("volatile_borrow_usd")
+    return totals.withColumn(
+        "stable_borrow_share", F.when(borrowed > 0, F.col("stable_borrow_usd") / borrowed)
+    )
+
+
 def asset_action_totals(tx: DataFrame) -> DataFrame:
     """Rows, amount and USD per exported symbol and recognised action (null wallets kept)."""
     return (

@@ -149,6 +149,13 @@ def wallet_asset_usd(spark: SparkSession, table_dir: str) -> DataFrame:
     return assets.wallet_asset_usd(prepared_transactions(spark, table_dir), read_asset_reserves(spark, table_dir))
 
 
+def wallet_stable_exposure(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each wallet's deposits and borrowing split into stablecoins and other listed assets."""
+    reserves = read_asset_reserves(spark, table_dir)
+    per_asset = assets.wallet_asset_usd(prepared_transactions(spark, table_dir), reserves)
+    return assets.wallet_stable_exposure(per_asset, reserves)
+
+
 def asset_action_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows, amount and USD per exported symbol and recognised action."""
     return assets.asset_action_totals(prepared_transactions(spark, table_dir))

@@ -704,6 +704,25 @@ ORACLE_SQL["scale_penalty"] = _SCORING_CHAIN + """
     SELECT userWallet, s6 AS scaled_borrow_count, s7 AS scaled_borrow_to_repay_ratio FROM scaled
 """
 ORACLE_SQL["scale_flag"] = _SCORING_CHAIN + "SELECT userWallet, s8 AS scaled_liquidation_flag FROM scaled"
+# Per-asset whole-token totals folded into stablecoin and other listed assets.
+ORACLE_SQL["wallet_stable_exposure"] = f"""
+    WITH a AS ({ORACLE_SQL["wallet_asset_usd"]}),
+    f AS (
+        SELECT min(asset_symbol) AS asset_symbol, coalesce(bool_or(stable), false) AS stable
+        FROM asset_reserves GROUP BY upper(trim(asset_symbol))
+    ),
+    x AS (
+        SELECT a.userWallet,
+            coalesce(sum(a.deposit_usd) FILTER (WHERE f.stable), 0.0) AS stable_deposit_usd,
+            coalesce(sum(a.deposit_usd) FILTER (WHERE NOT f.stable), 0.0) AS volatile_deposit_usd,
+            coalesce(sum(a.borrow_usd) FILTER (WHERE f.stable), 0.0) AS stable_borrow_usd,
+            coalesce(sum(a.borrow_usd) FILTER (WHERE NOT f.stable), 0.0) AS volatile_borrow_usd
+        FROM a JOIN f USING (asset_symbol) GROUP BY a.userWallet
+    )
+    SELECT *, CASE WHEN stable_borrow_usd + volatile_borrow_usd > 0
+        THEN stable_borrow_usd / (stable_borrow_usd + volatile_borrow_usd) END AS stable_borrow_share
+    FROM x
+"""
 # Jobs that return the same table as another job.
 ORACLE_SQL["wallet_features"] = ORACLE_SQL["wallet_feature_table"]
 ORACLE_SQL["credit_score"] = ORACLE_SQL["scored_wallets"]
