@@ -12,6 +12,12 @@ The state table of an update is ``merge(previous_state, batch, new_pair_counts)`
 where ``new_pair_counts`` counts, per state key, the batch's distinct pairs
 not in any earlier version: this is how distinct counts (transactions per
 wallet, wallets per day) stay exact across updates.
+
+Every ``compact_every`` updates, the version folder (named ``c<version>-...``)
+also holds ``pairs_upto`` and ``records_upto``: all pairs and records applied
+up to and including that version, as one table. Later updates read the chain
+from the newest such folder on, so the number of folders an update reads stays
+bounded however many updates came before.
 """
 
 from __future__ import annotations
@@ -51,12 +57,16 @@ class IncrementalTable:
         key: Sequence[str],
         pairs: Callable[[DataFrame], DataFrame],
         merge: Merge,
+        compact_every: int = 16,
     ) -> None:
+        if compact_every < 1:
+            raise ValueError("compact_every must be a positive integer")
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.pairs = pairs
         self.merge = merge
+        self.compact_every = compact_every
 
     # ------------------------------------------------------------ versions
 
@@ -84,8 +94,21 @@ class IncrementalTable:
         v = version or self.latest()
         return None if v is None else self.spark.read.parquet(f"{v.folder}/state")
 
+    @staticmethod
+    def _compacted(v: Version) -> bool:
+        return v.folder.rsplit("/", 1)[-1].startswith("c")
+
+    def _since_compaction(self, versions: list[Version]) -> tuple[Version | None, list[Version]]:
+        """(newest compacted version or None, the versions after it)."""
+        for i in range(len(versions) - 1, -1, -1):
+            if self._compacted(versions[i]):
+                return versions[i], versions[i + 1 :]
+        return None, versions
+
     def _chain(self, versions: list[Version], part: str) -> DataFrame | None:
-        folders = [f"{v.folder}/{part}" for v in versions]
+        """Everything ``part`` (pairs or records) holds over ``versions``."""
+        base, later = self._since_compaction(versions)
+        folders = ([f"{base.folder}/{part}_upto"] if base else []) + [f"{v.folder}/{part}" for v in later]
         return self.spark.read.parquet(*folders) if folders else None
 
     # ------------------------------------------------------------ updates
@@ -139,7 +162,9 @@ class IncrementalTable:
         known = self._chain(earlier, "pairs")
         if known is not None:
             new_pairs = new_pairs.join(known, new_pairs.columns, "left_anti")
-        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
+        compact = len(self._since_compaction(earlier)[1]) + 1 >= self.compact_every
+        prefix = "c" if compact else "v"
+        folder = f"{self.root}/{prefix}{version:012d}-{uuid.uuid4().hex}"
         # Pairs first: the new state's counts are computed from the written pairs.
         new_pairs.write.mode("errorifexists").parquet(f"{folder}/pairs")
         written_pairs = self.spark.read.parquet(f"{folder}/pairs")
@@ -148,6 +173,14 @@ class IncrementalTable:
         state.write.mode("errorifexists").parquet(f"{folder}/state")
         records = batch.select("_record") if keys else self.spark.createDataFrame([], "_record string")
         records.write.mode("errorifexists").parquet(f"{folder}/records")
+        if compact:
+            # Fold the chain read by this update and this update's own parts
+            # into one table each; the commit row below makes them visible.
+            for part in ("pairs", "records"):
+                mine = self.spark.read.parquet(f"{folder}/{part}")
+                chain = self._chain(earlier, part)
+                upto = mine if chain is None else chain.unionByName(mine)
+                upto.write.mode("errorifexists").parquet(f"{folder}/{part}_upto")
         commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         batch.unpersist()

@@ -63,6 +63,24 @@ def test_feature_upsert_equals_union_and_is_idempotent(spark, odd_dir, scratch):
     assert_same_features(twice, want)
 
 
+def test_compacted_store_equals_union_and_is_idempotent(spark, odd_dir, scratch):
+    tx = prepare(read_wallet_transactions(spark, odd_dir))
+    batch = ingest.typed_batch(read_export_lines(spark, odd_dir), keep=("source_file", "line_no"))
+    root = f"{scratch}/compacting-store"
+    store = ingest.wallet_feature_store(spark, root, compact_every=2)
+    part = F.pmod(F.xxhash64("logId"), F.lit(3))
+    for i in range(3):
+        store.apply(tx.where(part == i), version=i)
+    once = store.apply(batch, version=3, record_keys=("source_file", "line_no"))
+    again = store.apply(batch, version=4, record_keys=("source_file", "line_no"))
+    folders = [r.folder.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{root}/_commits").collect()]
+    # Versions 1 and 3 fold the chain; version 4 reads only version 3's folded parts.
+    assert sorted(f[:13] for f in folders if f.startswith("c")) == ["c000000000001", "c000000000003"]
+    want = feat.wallet_features(tx.unionByName(batch.drop("source_file", "line_no")))
+    assert_same_features(once, want)
+    assert_same_features(again, want)
+
+
 def test_transaction_merge_rules(spark):
     cols = "_id string, userWallet string, txHash string, timestamp timestamp, action string, " \
            "createdAt timestamp, updatedAt timestamp, amount double, assetSymbol string, " \
