@@ -103,6 +103,35 @@ def test_decimal_adjustment(spark):
     assert [(r.asset_symbol, r.rows, r.deposit_usd) for r in per_asset] == [("USDC", 1, 2.0)]
 
 
+def test_stable_exposure(spark):
+    # Made-up rows: a stablecoin in lower case with spaces, a volatile asset, an
+    # unlisted symbol, a reserve with no stable flag and a wallet that never borrows.
+    tx = spark.createDataFrame(
+        [
+            ("a", "deposit", 3_000_000.0, " usdc ", 1.0),
+            ("a", "borrow", 1_000_000.0, "USDC", 1.0),
+            ("a", "borrow", 2e18, "WETH", 1.5),
+            ("a", "deposit", 7.0, "GHST", 2.0),
+            ("b", "deposit", 1e8, "WBTC", 2.0),
+            ("b", "repay", 1e18, "MYST", 4.0),
+            (None, "borrow", 1e6, "USDC", 1.0),
+        ],
+        "userWallet string, action string, amount double, assetSymbol string, assetPriceUSD double",
+    )
+    reserves = spark.createDataFrame(
+        [("USDC", 6, True), ("WETH", 18, False), ("WBTC", 8, False), ("MYST", 18, None)],
+        "asset_symbol string, decimals int, stable boolean",
+    )
+    got = {r.userWallet: r for r in assets.wallet_stable_exposure(assets.wallet_asset_usd(tx, reserves), reserves).collect()}
+    assert set(got) == {"a", "b"}
+    a, b = got["a"], got["b"]
+    assert (a.stable_deposit_usd, a.volatile_deposit_usd) == (3.0, 0.0)
+    assert (a.stable_borrow_usd, a.volatile_borrow_usd) == (1.0, 3.0)
+    assert a.stable_borrow_share == 0.25
+    assert (b.stable_deposit_usd, b.volatile_deposit_usd, b.stable_borrow_usd, b.volatile_borrow_usd) == (0.0, 2.0, 0.0, 0.0)
+    assert b.stable_borrow_share is None
+
+
 def test_export_lines_split_and_strictness(spark):
     # Made-up export lines: a record, a blank line, a truncated record and a bare bracket.
     rec = {"userWallet": "0xabc", "txHash": "0x1", "logId": "0x1_1", "timestamp": 1617235200, "action": "deposit",
