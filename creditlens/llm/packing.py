@@ -83,8 +83,8 @@ class LevelPacker:
         levels = self.window - size + 1
         # One window leaves level h (2n - 1 less) and arrives at level h + size (2n + 1 more).
         growth = 2 * self.counts[size : size + levels] - 2 * self.counts[:levels]
-        growth[0] += 1
-        growth[-1] -= 1  # a full window closes and is not counted
+        growth[0] -= 1  # a new window leaves no level
+        growth[-1] -= 1  # a full window closes and arrives at none
         if levels == 1:
             return 0
         usable = self.counts[:levels] > 0
