@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.llm.folds import with_fold
 from creditlens.llm.text_batches import TextSlice, WordHasher, run_hashes, text_slices
 from creditlens.llm.text_columns import per_text
 from creditlens.sources import read_table
@@ -294,11 +295,6 @@ def language_guesser(
     return guess
 
 
-def with_fold(docs: DataFrame, parts: int = 3, held_out: int = 1) -> DataFrame:
-    """``docs`` with ``held_out``: whether the CRC-32 of ``doc_id`` falls in the part kept for evaluation."""
-    return docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % parts == held_out)
-
-
 def language_predictions(spark: SparkSession, table_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them."""
     docs = with_fold(read_table(spark, table_dir, "documents"))
