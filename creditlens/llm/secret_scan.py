@@ -11,8 +11,10 @@ each text once and moves no rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
+from uuid import uuid4
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -144,7 +146,9 @@ def _tree_expression(node: object, features: Column) -> Column:
     return F.when(features[FEATURES[split.featureIndex()]] <= split.threshold(), low).otherwise(high)
 
 
-def secret_finder(findings: DataFrame, most: int = MOST_FINDINGS, trees: int = TREES, depth: int = DEPTH):
+def secret_finder(
+    findings: DataFrame, most: int = MOST_FINDINGS, trees: int = TREES, depth: int = DEPTH
+) -> Callable[[Column | str, Column | str], Column]:
     """Train on ``findings`` a column function from a text and its path to the candidates found there.
 
     ``findings`` holds ``found`` (the value with the name before it, as in the text), ``path`` and
@@ -186,6 +190,21 @@ def redact(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     return F.aggregate(values, text, lambda left, x: F.replace(left, x["value"], F.lit(mask)))
 
 
+def mask_secrets(docs: DataFrame, find: Callable[[Column | str, Column | str], Column]) -> DataFrame:
+    """``docs`` with the secrets in ``text`` masked and ``n_chars``, if there, brought up to date.
+
+    ``source`` serves as the path, if there. All rows and columns stay.
+    """
+    found, names = f"secrets_{uuid4().hex}", docs.columns
+    path = F.col("source") if "source" in names else F.lit(None).cast("string")
+    docs = docs.withColumn(found, secrets_in(find("text", path)))
+    any_found = F.size(found) > 0
+    docs = docs.withColumn("text", F.when(any_found, redact(F.col("text"), F.col(found))).otherwise(F.col("text")))
+    if "n_chars" in names:
+        docs = docs.withColumn("n_chars", F.when(any_found, F.length("text")).otherwise(F.col("n_chars")))
+    return docs.select(*names)
+
+
 def secret_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """For every document: how many candidates and secrets it holds, and a digest and the place of each secret."""
     find = secret_finder(example_findings(spark))

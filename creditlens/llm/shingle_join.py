@@ -274,6 +274,20 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     )
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have the smallest ``doc_id`` of their group, with all columns.
+
+    Of rows with the same ``doc_id`` one stays. Rows without an id can't be told apart by it and all stay.
+    """
+    known = docs.where("doc_id is not null")
+    groups = materialize(link_documents(known), "groups")
+    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    kept = known.join(first.select("doc_id"), "doc_id", "left_semi")
+    if not first.where("rows > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))
+
+
 def near_duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Group every document of the dataset with its near copies."""
     return link_documents(read_table(spark, table_dir, "documents"))
