@@ -15,7 +15,9 @@ is at least 0.8. The join is exact and filters by prefixes:
    are compared with the others. A group of near copies costs as many comparisons as
    it has members, not as many as it has pairs, and no link between groups is lost.
 
-Documents with equal sets form a class, which is indexed and compared once.
+Documents with equal sets form a class, which is indexed and compared once. A class also has
+a few hundred marks, one for each part of the hash space: whether it holds an odd number of shingles
+there. Sets whose marks differ more often than near copies can differ are never compared.
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ PERCENT = 80
 SLOTS = 1 << 20
 """Counters of the frequency table, 4 MB whatever the corpus. More give a sharper order."""
 
+MARKS = 8
+"""64-bit words of marks. More reject longer texts without a comparison."""
+
 _BLOCK = 1 << 15
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,6 +65,18 @@ def class_key(shingles: np.ndarray) -> int:
         return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def marks_of(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash space, whether an odd number of the shingles lies there, as bits."""
+    part = (shingles % np.uint64(MARKS * 64)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=MARKS * 64) & 1).view(np.int64)
+
+
+def _alike(marks: str, other: str, n: str, other_n: str, percent: int) -> str:
+    """Whether two sets can reach ``percent``: every mark that differs is a shingle that only one of them has."""
+    differ = " + ".join(f"bit_count({marks}[{k}] ^ {other}[{k}])" for k in range(MARKS))
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * ({n} + {other_n})"
+
+
 def _block(block: int, salt: int, counts: np.ndarray) -> pa.RecordBatch:
     columns = pa.array([block], pa.int32()), pa.array([salt], pa.int32()), pa.array([counts.tobytes()])
     return pa.RecordBatch.from_arrays(list(columns), ["block", "salt", "counts"])
@@ -145,20 +162,6 @@ def index_keys(
     return shingles[order[:rare]], np.unique(np.concatenate(found)) if found else common[:0]
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets reach ``percent``."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(other, "b")
-        .join(one, "a")
-        .withColumn("shared", shared)
-        .where(F.col("shared") * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b")))
-        .select("a", "b")
-    )
-
-
 def _may_link(n: str, before: str, other_n: str, other_before: str, percent: int) -> str:
     """Whether two sets can still share enough, given how many shingles precede the common key."""
     enough = f"{percent} * ({n} + {other_n})"
@@ -186,31 +189,29 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         for batch in batches:
             rows = []
             for doc_id, shingles in shingle_sets(batch, hasher, words):
-                row = [doc_id.as_py(), len(shingles), None, [], []]
+                row = [doc_id.as_py(), len(shingles), None, None, [], []]
                 if len(shingles):
                     rare, combined = index_keys(shingles, counters, frequent, percent)
-                    row[2:] = class_key(shingles), rare.view(np.int64), combined.view(np.int64)
+                    row[2:] = class_key(shingles), marks_of(shingles), rare.view(np.int64), combined.view(np.int64)
                 rows.append(row)
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64())
-            names = ["doc_id", "n", "node", "rare", "combined"]
+            columns, many = list(zip(*rows)) or [()] * 6, pa.list_(pa.int64())
+            kinds = pa.int64(), pa.int64(), pa.int64(), many, many, many
+            names = ["doc_id", "n", "node", "marks", "rare", "combined"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    schema = "doc_id long, n long, node long, rare array<long>, combined array<long>"
+    schema = "doc_id long, n long, node long, marks array<long>, rare array<long>, combined array<long>"
     indexed = materialize(docs.mapInArrow(index, schema), "indexed")
-    classes = materialize(
-        indexed.where("node is not null")
-        .groupBy("node")
-        .agg(*(F.first(c).alias(c) for c in ("n", "rare", "combined")), F.min("doc_id").alias("doc_id")),
-        "classes",
-    )
+    by_class = indexed.where("node is not null").groupBy("node")
+    classes = by_class.agg(F.first("n").alias("n"), F.first("marks").alias("marks"), F.min("doc_id").alias("doc_id"))
+    classes = materialize(classes, "classes")
+    keyed = by_class.agg(*(F.first(c).alias(c) for c in ("n", "rare", "combined")))
 
     # A key of a rare shingle has few classes, so a window finds the hub. Any number may share a
     # combination; there an aggregate finds it, and the join can split a large bucket.
-    rare = classes.select("node", "n", F.posexplode("rare").alias("before", "key"))
+    rare = keyed.select("node", "n", F.posexplode("rare").alias("before", "key"))
     hub = "struct(before, node, n)"
     rare = rare.withColumn("hub", F.expr(f"min({hub}) over (partition by key)"))
-    combined = classes.select("node", "n", F.size("rare").alias("before"), F.explode("combined").alias("key"))
+    combined = keyed.select("node", "n", F.size("rare").alias("before"), F.explode("combined").alias("key"))
     hubs = combined.groupBy("key").agg(F.expr(f"min({hub})").alias("hub"), F.max("node").alias("last"), F.min("node").alias("first"))
     combined = combined.join(hubs.where("first != last").select("key", "hub"), "key")
     columns = "key", "node", "n", "before", "hub"
@@ -218,9 +219,6 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         rare.where("node != hub.node").select(*columns).union(combined.select(*columns)), "members"
     )
 
-    used = members.select("node").union(members.select("hub.node")).distinct()
-    ids = used.join(classes.select("node", "doc_id"), "node").select("doc_id")
-
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
@@ -233,17 +231,24 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
                 ["node", "shingles"],
             )
 
-    compared = materialize(
-        docs.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").mapInArrow(
-            sets, "node long, shingles array<long>"
-        ),
-        "sets",
-    )
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (``a``, ``b``) whose sets reach ``percent``."""
+        one, other = (classes.select(F.col("node").alias(c), F.struct("n", "marks").alias(f"of_{c}")) for c in "ab")
+        alike = _alike("of_a.marks", "of_b.marks", "of_a.n", "of_b.n", percent)
+        pairs = materialize(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b"), "pairs")
+        # Written, so that Spark knows how few they are before it decides whether to shuffle the texts.
+        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ids = materialize(used.join(classes, "node").select("doc_id"), "ids")
+        texts = docs.join(ids, "doc_id", "left_semi")
+        compared = materialize(texts.mapInArrow(sets, "node long, shingles array<long>"), "sets")
+        one, other = (compared.select(F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+        pairs = pairs.join(other, "b").join(one, "a").withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+        enough = F.col("shared") * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))
+        return materialize(pairs.where(enough).select("a", "b"), "links")
 
     near = _may_link("n", "before", "hub.n", "hub.before", percent)
     pairs = members.where(f"node != hub.node and {near}")
-    pairs = pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_linked(pairs, compared, percent), "links")
+    links = linked(pairs.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
     groups = connected_components(links)
 
     # What is left: documents outside their hub's group, with the bucket's documents of other groups.
@@ -253,17 +258,17 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         return joined.withColumn(name, F.coalesce("_component", node)).drop("_node", "_component")
 
     members = grouped(members.withColumn("hub_node", F.col("hub.node")), "node", "group")
-    members = materialize(grouped(members, "hub_node", "hub_group"), "grouped")
-    outside = members.where("group != hub_group").alias("x")
+    members = grouped(members, "hub_node", "hub_group").where("node != hub_node").drop("hub")
+    members = materialize(members, "grouped")
+    outside = members.where("group != hub_group")
+    marks = classes.select("node", "marks")
+    others = members.join(outside.select("key").distinct(), "key", "left_semi").join(marks, "node").alias("y")
+    outside = outside.join(marks, "node").alias("x")
     near = _may_link("x.n", "x.before", "y.n", "y.before", percent)
-    pairs = (
-        outside.join(members.where("node != hub_node").alias("y"), "key")
-        .where(f"x.group != y.group and {near}")
-        .selectExpr("least(x.node, y.node) a", "greatest(x.node, y.node) b")
-        .distinct()
-    )
-    links = links.union(materialize(_linked(pairs, compared, percent), "links"))
-    groups = connected_components(links)
+    alike = _alike("x.marks", "y.marks", "x.n", "y.n", percent)
+    pairs = outside.join(others, F.expr(f"x.key = y.key and x.group != y.group and {near} and {alike}"))
+    pairs = pairs.selectExpr("least(x.node, y.node) a", "greatest(x.node, y.node) b").distinct()
+    groups = connected_components(links.union(linked(pairs)))
 
     of_class = classes.select("node", "doc_id").join(groups, "node", "left")
     of_class = of_class.withColumn("component", F.coalesce("component", "node"))
