@@ -7,6 +7,7 @@ Spark's own expressions, so they run inside whole-stage code generation.
 from creditlens.functions.json import (
     field_text,
     has_key,
+    iso_instant,
     json_fields,
     json_map,
     object_id,
@@ -44,6 +45,7 @@ __all__ = [
     "format_score",
     "guarded_ratio",
     "has_key",
+    "iso_instant",
     "json_fields",
     "json_map",
     "nan_to_null",

@@ -21,6 +21,8 @@ from creditlens.config import UNKNOWN_SYMBOL
 
 _MAP = "map<string,string>"
 
+ISO_INSTANT = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?\s*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,18 +53,26 @@ def object_id(text: Column | str) -> Column:
     return json_fields(text, ["$oid"])["$oid"]
 
 
+def iso_instant(text: Column) -> Column:
+    """The instant of an ISO-8601 date and time; null for anything less, such as a year or a time of day."""
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
+
+
 def wrapped_date(text: Column | str) -> Column:
     """The instant of a ``{"$date": "<ISO-8601>"}`` object, honouring its offset.
 
     Null when the field is null, not an object, has no ``$date`` or the value
-    does not parse.
+    is not a full date and time.
     """
-    return F.try_to_timestamp(json_fields(text, ["$date"])["$date"])
+    return iso_instant(json_fields(text, ["$date"])["$date"])
 
 
 def strict_number(text: Column) -> Column:
-    """A number read from JSON text: trimmed, exponents allowed; null if not numeric."""
-    return F.trim(text).try_cast("double")
+    """A number read from JSON text: trimmed, exponents allowed; null if not numeric.
+
+    A type suffix, as in ``1d`` or ``5f``, is no part of a number here.
+    """
+    return F.when(~text.rlike(r"[0-9.]\s*[dDfF]\s*$"), F.trim(text).try_cast("double"))
 
 
 def payload_has(payload: Column, key: str) -> Column:

@@ -17,7 +17,7 @@ def format_score(score: Column) -> Column:
 
 def canonical_wallet(wallet: Column) -> Column:
     """A wallet address trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.trim(wallet))
+    return F.lower(F.regexp_replace(wallet, r"^\s+|\s+$", ""))
 
 
 def trimmed_upper(symbol: Column) -> Column:

@@ -95,18 +95,15 @@ def usd_by_action(tx: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct action values a discovered pivot turns into columns (as Spark's
-# own pivot limit); beyond it the long form ``usd_by_action`` is the right shape.
-MAX_PIVOT_VALUES = 10_000
+def discovered_actions(tx: DataFrame) -> list[str]:
+    """The distinct non-null action values of keyed rows, sorted (one small job).
 
-
-def discovered_actions(tx: DataFrame, max_values: int = MAX_PIVOT_VALUES) -> list[str]:
-    """The distinct non-null action values of keyed rows, sorted (one small job)."""
-    found = (
-        drop_null_keys(tx, (WALLET, "action")).select("action").distinct().limit(max_values + 1).collect()
-    )
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct actions; use usd_by_action instead")
+    As in Spark's own pivot, ``spark.sql.pivotMaxValues`` limits the columns.
+    """
+    most = int(tx.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = drop_null_keys(tx, (WALLET, "action")).select("action").distinct().limit(most + 1).collect()
+    if len(found) > most:
+        raise ValueError(f"more than {most} actions: raise spark.sql.pivotMaxValues or use usd_by_action")
     return sorted(r.action for r in found)
 
 

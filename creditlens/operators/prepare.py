@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from creditlens.functions import (
     epoch_time,
     field_text,
+    iso_instant,
     json_fields,
     json_map,
     object_id,
@@ -101,8 +102,8 @@ def violations(raw: DataFrame) -> DataFrame:
     reasons = F.array_compact(
         F.array(
             F.when(~F.coalesce(payload_has(F.col("_oid"), "$oid"), F.lit(False)), F.lit("missing_oid")),
-            F.when(_present_but_bad("_created", "$date", F.try_to_timestamp), F.lit("bad_created_at")),
-            F.when(_present_but_bad("_updated", "$date", F.try_to_timestamp), F.lit("bad_updated_at")),
+            F.when(_present_but_bad("_created", "$date", iso_instant), F.lit("bad_created_at")),
+            F.when(_present_but_bad("_updated", "$date", iso_instant), F.lit("bad_updated_at")),
             F.when(_present_but_bad("_payload", "amount", strict_number), F.lit("bad_amount")),
             F.when(_present_but_bad("_payload", "assetPriceUSD", strict_number), F.lit("bad_price")),
         )

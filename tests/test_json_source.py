@@ -9,8 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from creditlens.functions.json import strict_number, wrapped_date
+from creditlens.functions.text import canonical_wallet
+from creditlens.operators.prepare import prepare
 from creditlens.plans.core import score_json_export, score_transactions
 from creditlens.sources import read_wallet_transactions
+from creditlens.sources.json_export import line_errors, read_json_transactions, scan_lines
 
 NESTED = ("_id", "actionData", "createdAt", "updatedAt")
 
@@ -59,3 +63,43 @@ def test_missing_and_undecodable_sources_fail(spark, scratch):
         fh.write('{"userWallet": "0xabc", "txHash": "0x1", "timestamp": 1617235200\n')
     with pytest.raises(Exception):
         score_json_export(spark, f"{scratch}/bad").collect()
+
+
+RECORD = '{"userWallet": "0xab", "logId": "x_1", "createdAt": "2021-04-26T17:30:12Z", "actionData": %s}'
+
+
+def test_lines_that_are_and_are_not_one_object(spark):
+    payload = '{"amount": "5", "assetPriceUSD": "2"}'
+    good = [RECORD % payload + end for end in ("", "\r", "\t", " ")]
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', '{"a":1', "[1]", "]", '{"a":1},"b":{}']
+    lines = spark.createDataFrame([(k, "f", line) for k, line in enumerate(good + bad + ["", " \r"])], "line_no long, source_file string, line string")
+    records = scan_lines(lines).collect()
+    assert sorted(r.line_no for r in records) == [0, 1, 2, 3]
+    assert sorted(r.line_no for r in line_errors(lines).collect()) == [4, 5, 6, 7, 8, 9]
+    for record in records:
+        assert json.loads(record.createdAt) == "2021-04-26T17:30:12Z"
+        assert json.loads(record.actionData) == json.loads(payload)
+
+
+def test_a_string_that_holds_json_is_no_payload(spark):
+    line = RECORD % json.dumps('{"amount": "5", "assetPriceUSD": "2"}')
+    lines = spark.createDataFrame([(1, "f", line)], "line_no long, source_file string, line string")
+    assert prepare(scan_lines(lines, keep=())).first().amountUSD == 0
+
+
+def test_lines_read_as_an_array_fail(spark, scratch):
+    with open(f"{scratch}/five.json", "w") as fh:
+        fh.writelines(RECORD % "{}" + "\n" for _ in range(5))
+    assert read_json_transactions(spark, f"{scratch}/five.json").count() == 5
+    with pytest.raises(Exception, match="undecodable JSON"):
+        read_json_transactions(spark, f"{scratch}/five.json", json_lines=False).collect()
+
+
+def test_dates_numbers_and_addresses_are_strict(spark):
+    dates = ['"12:30"', '"2021"', "2021", '"not-a-date"', '"2021-04-26T17:30:12.631Z"', '"2021-04-26T17:30:12+02:00"']
+    frame = spark.createDataFrame([('{"$date": %s}' % date,) for date in dates], "text string")
+    assert [row[0] is None for row in frame.select(wrapped_date("text")).collect()] == [True] * 4 + [False] * 2
+    numbers = spark.createDataFrame([(x,) for x in ("1d", "5f", "1e3", " 7 ", "n/a", None)], "text string")
+    assert [row[0] for row in numbers.select(strict_number(numbers.text)).collect()] == [None, None, 1000, 7, None, None]
+    wallet = spark.createDataFrame([("\t0xAB \n",)], "w string")
+    assert wallet.select(canonical_wallet(wallet.w)).first()[0] == "0xab"
