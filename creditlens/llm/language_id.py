@@ -124,14 +124,17 @@ def fit_models(counts: dict[str, Counter], order: int = ORDER, discount: float =
         ends = np.cumsum(lengths + order - 1)
         at = np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
         blocks.append(np.lib.stride_tricks.sliding_window_view(codes, order)[at - order + 1])
-        own = np.zeros((len(at), len(languages)))
+        own = np.zeros((len(at), len(languages)), np.float32)
         own[:, column] = np.repeat(np.fromiter(counts[language].values(), float, len(words)), lengths)
         weights.append(own)
     codes, weight = np.concatenate(blocks), np.concatenate(weights)
+    del blocks, weights
 
     def hashes(rows: np.ndarray) -> np.ndarray:
-        flat = run_hashes(np.ascontiguousarray(rows).reshape(-1), rows.shape[1])
-        return flat[:: rows.shape[1]]
+        """The hash of each row; in steps, as the rows of all words are many."""
+        width, step = rows.shape[1], 1 << 16
+        parts = [run_hashes(rows[k : k + step].reshape(-1), width)[::width] for k in range(0, len(rows), step)]
+        return np.concatenate(parts)
 
     tables = []
     for n in range(order, 0, -1):  # below the highest order, a count is of the distinct n-grams one longer
@@ -139,7 +142,7 @@ def fit_models(counts: dict[str, Counter], order: int = ORDER, discount: float =
         seen = np.stack([np.bincount(inverse, w, len(grams)) for w in weight.T], axis=1)
         codes = codes[first]
         tables.append((grams, codes, seen))
-        codes, weight = codes[:, 1:], (seen > 0).astype(float)
+        codes, weight = codes[:, 1:], (seen > 0).astype(np.float32)
 
     levels: list[Level] = []
     for n, (grams, codes, seen) in enumerate(reversed(tables), 1):
