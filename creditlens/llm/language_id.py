@@ -47,7 +47,7 @@ UNKNOWN = "und"
 
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
 _START, _END = 1, 2
-_MOST_WORDS = 1 << 20  # scores kept in a task
+_MOST_WORDS = 1 << 16  # scores kept in a task; most words beyond the frequent ones never return
 _CODE_WEIGHT = 1e-6
 
 
