@@ -47,7 +47,8 @@ UNKNOWN = "und"
 
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
 _START, _END = 1, 2
-_MOST_WORDS = 1 << 16  # scores kept in a task; most words beyond the frequent ones never return
+_MOST_WORDS = 1 << 17  # scores kept in a task; frequent words come early, and most others never return
+_STEP_WORDS = 1 << 13
 _CODE_WEIGHT = 1e-6
 
 
@@ -162,41 +163,43 @@ def fit_models(counts: dict[str, Counter], order: int = ORDER, discount: float =
 
 
 class TextScorer:
-    """Adds up the scores of the words of texts; keeps those of words seen before."""
+    """Adds up the scores of the words of texts; keeps those of the first words seen."""
 
     def __init__(self, models: LanguageModels) -> None:
         self.models = models
         self.hasher = WordHasher(_BETWEEN)
-        self._forget()
-
-    def _forget(self) -> None:
         self.places: dict[int, int] = {}
-        self.scores = np.zeros((0, len(self.models.languages) + 1))
+        self.scores = np.zeros((0, len(models.languages) + 1))
 
     def __call__(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The log probability of each text in each language, and the characters predicted."""
         hashes, first = self.hasher.words(part)
         kinds, where, of = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.places) + len(kinds) > _MOST_WORDS:
-            self._forget()
-        keys = kinds.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.places]
-        if new:
-            begins, ends, _ = self.hasher.spans(part)
-            data = part.data.tobytes()
-            spans = zip(begins[where[new]].tolist(), ends[where[new]].tolist())
-            words = [data[a:b].decode().lower() for a, b in spans]
-            scores = np.column_stack(self.models.word_scores(words))
-            scores *= np.array([[_weight(word)] for word in words])
-            self.places.update((keys[k], len(self.scores) + i) for i, k in enumerate(new))
-            self.scores = np.concatenate([self.scores, scores])
-        rows = np.fromiter((self.places[key] for key in keys), np.int64, len(keys))[of]
+        keys, known = kinds.tolist(), self.scores
+        rows = np.fromiter((self.places.get(key, -1) for key in keys), np.int64, len(keys))
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            rows[new] = len(known) + np.arange(len(new))
+            known = np.concatenate([known, *self._score(part, where[new])])
+            if len(known) <= _MOST_WORDS:
+                self.places.update((keys[k], int(rows[k])) for k in new)
+                self.scores = known
+        rows = rows[of]
         sums = np.zeros((len(first) - 1, self.scores.shape[1]))
         filled = np.flatnonzero(np.diff(first))
         if len(filled):
-            sums[filled] = np.add.reduceat(self.scores[rows], first[filled])
+            sums[filled] = np.add.reduceat(known[rows], first[filled])
         return sums[:, :-1], sums[:, -1]
 
+    def _score(self, part: TextSlice, places: np.ndarray) -> Iterator[np.ndarray]:
+        """The scores of the words at these places of ``part``, some thousand at a time."""
+        begins, ends, _ = self.hasher.spans(part)
+        data = part.data.tobytes()
+        for k in range(0, len(places), _STEP_WORDS):
+            some = places[k : k + _STEP_WORDS]
+            words = [data[a:b].decode().lower() for a, b in zip(begins[some].tolist(), ends[some].tolist())]
+            yield np.column_stack(self.models.word_scores(words)) * np.array([[_weight(word)] for word in words])
+
 
 def _word_counts(docs: DataFrame) -> dict[str, Counter]:
     """How often each word occurs in each language."""
