@@ -43,6 +43,9 @@ SLOTS = 1 << 20
 MARKS = 8
 """64-bit words of marks. More reject longer texts without a comparison."""
 
+PORTION = 1 << 18
+"""Shingles that a task holds before it passes them on."""
+
 _BLOCK = 1 << 15
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,6 +61,21 @@ def shingle_sets(
             yield doc_id, np.unique(run_hashes(own, min(words, max(len(own), 1))))
 
 
+def in_portions(
+    sets: Iterator[tuple[pa.Scalar, np.ndarray]],
+) -> Iterator[list[tuple[pa.Scalar, np.ndarray]]]:
+    """``sets`` in lists of about ``PORTION`` shingles, which tasks send on one at a time."""
+    some, held = [], 0
+    for doc_id, shingles in sets:
+        some.append((doc_id, shingles))
+        held += len(shingles)
+        if held >= PORTION:
+            yield some
+            some, held = [], 0
+    if some:
+        yield some
+
+
 def class_key(shingles: np.ndarray) -> int:
     """A 64-bit key of a set of shingles."""
     with np.errstate(over="ignore"):
@@ -99,16 +117,11 @@ def shingle_counters(docs: DataFrame, words: int = SHINGLE_WORDS, slots: int = S
     size = min(_BLOCK, slots)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counts, waiting, held = WordHasher(), np.zeros(slots, np.int64), [], 0
+        hasher, counts = WordHasher(), np.zeros(slots, np.int64)
         for batch in batches:
-            for _, shingles in shingle_sets(batch, hasher, words):
-                waiting.append(shingles)
-                held += len(shingles)
-                if held > 1 << 20:
-                    counts += np.bincount(np.concatenate(waiting) % np.uint64(slots), minlength=slots)
-                    waiting, held = [], 0
-        if waiting:
-            counts += np.bincount(np.concatenate(waiting) % np.uint64(slots), minlength=slots)
+            for some in in_portions(shingle_sets(batch, hasher, words)):
+                found = np.concatenate([shingles for _, shingles in some])
+                counts += np.bincount(found % np.uint64(slots), minlength=slots)
         salt = TaskContext.get().partitionId() % 64
         for block, start in enumerate(range(0, slots, size)):
             yield _block(block, salt, counts[start : start + size])
@@ -186,15 +199,16 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, counters = WordHasher(), shared_counters.value
-        for batch in batches:
+        portions = (some for batch in batches for some in in_portions(shingle_sets(batch, hasher, words)))
+        for portion in portions:
             rows = []
-            for doc_id, shingles in shingle_sets(batch, hasher, words):
+            for doc_id, shingles in portion:
                 row = [doc_id.as_py(), len(shingles), None, None, [], []]
                 if len(shingles):
                     rare, combined = index_keys(shingles, counters, frequent, percent)
                     row[2:] = class_key(shingles), marks_of(shingles), rare.view(np.int64), combined.view(np.int64)
                 rows.append(row)
-            columns, many = list(zip(*rows)) or [()] * 6, pa.list_(pa.int64())
+            columns, many = list(zip(*rows)), pa.list_(pa.int64())
             kinds = pa.int64(), pa.int64(), pa.int64(), many, many, many
             names = ["doc_id", "n", "node", "marks", "rare", "combined"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -221,8 +235,9 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
-        for batch in batches:
-            found = [s for _, s in shingle_sets(batch, hasher, words) if len(s)]
+        portions = (some for batch in batches for some in in_portions(shingle_sets(batch, hasher, words)))
+        for portion in portions:
+            found = [s for _, s in portion if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([class_key(s) for s in found], pa.int64()),
