@@ -1,9 +1,8 @@
 """Asset-level views: token-decimal adjustment, per-asset totals, liquidation legs, prices.
 
 Exported amounts are token base units. Converting them to whole tokens needs
-each asset's decimals from the reserve table. The reserve table is small
-configuration (one row per listed asset); it is broadcast only after its size
-has been checked, and joined with a plain shuffle join otherwise.
+each asset's decimals from the reserve table (one row per listed asset). Spark
+broadcasts that table while its size allows and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -18,17 +17,6 @@ from creditlens.functions import epoch_time, json_map, nan_to_null, payload_has,
 from creditlens.operators.features import drop_null_keys, is_action
 
 WALLET = "userWallet"
-# Largest reserve table that is broadcast to every task.
-MAX_BROADCAST_RESERVES = 100_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    Counting runs one cheap job; beyond the bound the side is left to a shuffle
-    join (or to adaptive execution), never broadcast blindly.
-    """
-    return F.broadcast(small) if small.count() <= max_rows else small
 
 
 def reserve_keys(reserves: DataFrame) -> DataFrame:
@@ -49,7 +37,7 @@ def with_reserve(tx: DataFrame, reserves: DataFrame, symbol: str = "assetSymbol"
     Symbols match after trimming spaces, case ignored. ``how="left"`` keeps
     unmatched rows with null reserve columns; ``"inner"`` drops them.
     """
-    keys = checked_broadcast(reserve_keys(reserves), MAX_BROADCAST_RESERVES)
+    keys = reserve_keys(reserves)
     return (
         tx.withColumn("_reserve_key", trimmed_upper(F.col(symbol)))
         .join(keys, "_reserve_key", how)
@@ -110,7 +98,7 @@ def wallet_stable_exposure(per_asset: DataFrame, reserves: DataFrame) -> DataFra
     ``per_asset`` is ``wallet_asset_usd`` output, already one row per wallet
     and listed asset, so this last aggregate combines few rows per wallet.
     """
-    flags = checked_broadcast(stable_flags(reserves), MAX_BROADCAST_RESERVES)
+    flags = stable_flags(reserves)
     joined = per_asset.join(flags, "asset_symbol")
 
     def part(value: str, stable: bool) -> Column:
@@ -174,7 +162,7 @@ def liquidation_details(raw: DataFrame, reserves: DataFrame) -> DataFrame:
             _number_or_null(p, "borrowAssetPriceUSD").alias("principal_price"),
         )
     )
-    keys = checked_broadcast(reserve_keys(reserves), MAX_BROADCAST_RESERVES)
+    keys = reserve_keys(reserves)
     coll = keys.select(F.col("_reserve_key").alias("_ck"), F.col("decimals").alias("_cdec"))
     prin = keys.select(F.col("_reserve_key").alias("_pk"), F.col("decimals").alias("_pdec"))
     joined = (

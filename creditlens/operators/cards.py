@@ -1,48 +1,64 @@
-"""Scorecards stored as a table: loading, checking and per-card variants.
+"""Scorecards stored as a table: scoring with them, checking them, and variants of one card.
 
 A scorecard table has one row per term: ``card_id``, ``position``, ``feature``,
-``scaling``, ``weight``. Cards are configuration, not data: a table of a few
-dozen terms compiles into Column expressions on the driver. Loading refuses a
-table larger than ``MAX_CARD_TERMS`` rather than pulling an unbounded table
-into the driver.
+``scaling``, ``weight``. It stays in Spark whatever its size: each card becomes
+one row that holds its terms in order.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.config import DEFAULT_CARD, SCALINGS, SCORABLE_FEATURES, Scorecard, Term
+from creditlens.operators import scoring
 
-# Upper bound on the number of scorecard terms compiled into one plan.
-MAX_CARD_TERMS = 10_000
+WALLET = "userWallet"
 
 
-def load_scorecards(table: DataFrame, max_terms: int = MAX_CARD_TERMS) -> list[Scorecard]:
-    """All cards of a scorecard table, terms in position order, cards by id.
+def card_terms(table: DataFrame) -> DataFrame:
+    """One row per card: ``card_id`` and its ``terms`` in position order.
 
-    Raises ``ValueError`` for a table with more than ``max_terms`` rows or a
-    term whose scaling is not benefit, penalty or flag (see ``scorecard_checks``).
+    A scaling that is not benefit, penalty or flag fails the job (see
+    ``scorecard_checks``).
     """
-    n = table.count()
-    if n > max_terms:
-        raise ValueError(f"scorecard table has {n} terms; at most {max_terms} are supported")
-    rows = table.select("card_id", "position", "feature", "scaling", "weight").collect()
-    cards: dict[str, list] = {}
-    for r in rows:
-        cards.setdefault(r.card_id, []).append(r)
-    out = []
-    for card_id in sorted(cards):
-        terms = sorted(cards[card_id], key=lambda r: (r.position, r.feature))
-        out.append(
-            Scorecard(
-                terms=tuple(Term(r.feature, r.scaling, float(r.weight)) for r in terms),
-                card_id=card_id,
-            )
-        )
-    return out
+    scaling = F.when(F.col("scaling").isin(*SCALINGS), F.col("scaling")).otherwise(
+        F.raise_error(F.concat(F.lit("unknown scaling in scorecard "), F.col("card_id")))
+    )
+    term = F.struct("position", "feature", scaling.alias("scaling"), F.col("weight").cast("double").alias("weight"))
+    return table.groupBy("card_id").agg(F.array_sort(F.collect_list(term)).alias("terms"))
+
+
+def score_card_table(features: DataFrame, table: DataFrame) -> DataFrame:
+    """Score every wallet under each card: ``card_id, userWallet, raw_score, credit_score``.
+
+    Each wallet's features are scaled once, in every way a term can ask for,
+    into an array. A term then picks its value by its place there. The result
+    has a row for every wallet and card, so the two tables are joined without
+    a key. A term whose feature the table lacks contributes 0.
+    """
+    names = [f for f in SCORABLE_FEATURES if f in features.columns]
+    choices = [Term(f, s, 1.0) for f in names for s in SCALINGS]
+    bounded = scoring.with_bounds(features, scoring.feature_bounds(features, names))
+    wallets = bounded.select(
+        WALLET, F.array(*[scoring.scaled_term(bounded, t) for t in choices]).alias("_scaled")
+    )
+
+    places = F.array(*[F.lit(f"{t.feature} {t.scaling}") for t in choices])
+
+    def placed(term: Column) -> Column:
+        place = F.array_position(places, F.concat_ws(" ", term["feature"], term["scaling"]))
+        return F.struct(place.cast("int").alias("place"), term["weight"].alias("weight"))
+
+    def add(total: Column, term: Column) -> Column:
+        value = F.when(term["place"] > 0, F.get("_scaled", term["place"] - 1)).otherwise(F.lit(0.0))
+        return total + value * term["weight"]
+
+    cards = card_terms(table).select("card_id", F.transform("terms", placed).alias("_terms"))
+    raw = wallets.crossJoin(cards).select("card_id", WALLET, F.aggregate("_terms", F.lit(0.0), add).alias("raw_score"))
+    return scoring.rescale(raw, by=("card_id",))
 
 
 def ablation_cards(card: Scorecard = DEFAULT_CARD) -> list[Scorecard]:

@@ -149,29 +149,12 @@ def usd_pivot(tx: DataFrame, actions: Sequence[str] | None = ACTION_NAMES) -> Da
     return keyed.groupBy(WALLET).agg(*totals)
 
 
-def name_totals(wide: DataFrame, names: dict[str, str]) -> DataFrame:
-    """Rename pivoted action columns to their feature names."""
-    return wide.withColumnsRenamed({k: v for k, v in names.items() if k in wide.columns})
+def activity_with_totals(tx: DataFrame) -> DataFrame:
+    """Each wallet's activity row with its per-action USD totals, 0 where absent.
 
-
-def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Missing totals become 0."""
-    return df.fillna(0.0, subset=list(cols))
-
-
-def wallet_activity(tx: DataFrame) -> DataFrame:
-    """Distinct transactions, first and last time, and the five action counts per wallet."""
-    return drop_null_keys(tx).groupBy(WALLET).agg(*_activity_exprs(), *_count_exprs())
-
-
-def attach_totals(activity: DataFrame, totals: DataFrame) -> DataFrame:
-    """Left-join per-action USD totals onto each wallet's activity row, 0 where absent.
-
-    Both sides are aggregated by wallet, so they arrive hash-partitioned on the
-    join key and the join adds no further exchange.
+    Both come from one pass over the log, so nothing is joined.
     """
-    usd = [u for _, _, u in ACTIONS]
-    return fill_zero(activity.join(totals.select(WALLET, *usd), WALLET, "left"), usd)
+    return aggregate_wallets(tx).fillna(0.0, subset=list(USD_COLUMNS))
 
 
 def aggregate_wallets(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -221,15 +204,6 @@ def combine_partials(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def hash_pairs(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct (wallet, txHash) pairs with a non-null hash."""
-    return (
-        drop_null_keys(tx, (WALLET, "txHash"))
-        .select(*by, WALLET, "txHash")
-        .distinct()
-    )
-
-
 def derive_features(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Aggregated wallet rows to the 19-column feature table (plus ``by`` keys first)."""
     usd = {u: F.coalesce(F.col(u), F.lit(0.0)) for _, _, u in ACTIONS}
@@ -254,6 +228,32 @@ def derive_features(agg: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).select(*by, *FEATURE_NAMES)
 
 
+def cumulative_features(tx: DataFrame, periods: int) -> DataFrame:
+    """Wallet features of all rows up to each period, keyed by ``(upto, userWallet)``.
+
+    ``_period`` numbers each row's period from 0 to ``periods - 1``. Rows are
+    aggregated once per (wallet, period) and only these partials are fanned out
+    to the later periods, so the raw log is never copied. Distinct hashes count
+    from the period of their first row.
+    """
+    fan_out = F.explode(F.sequence(F.col("_period"), F.lit(periods - 1))).alias("upto")
+    parts = wallet_partials(tx, by=("_period",))
+    combined = combine_partials(parts.select(fan_out, *parts.columns), by=("upto",))
+    first_seen = (
+        drop_null_keys(tx, (WALLET, "txHash"))
+        .groupBy(WALLET, "txHash")
+        .agg(F.min("_period").alias("_period"))
+        .groupBy(WALLET, "_period")
+        .agg(F.count("*").alias("_hashes"))
+    )
+    hashes = (
+        first_seen.select(fan_out, WALLET, "_hashes")
+        .groupBy("upto", WALLET)
+        .agg(F.sum("_hashes").alias("total_transactions"))
+    )
+    return derive_features(combined.join(hashes, ["upto", WALLET], "left"), by=("upto",))
+
+
 def wallet_features(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Typed transactions to the 19-column wallet feature table (one row per wallet).
 

@@ -29,7 +29,7 @@ WALLET = "userWallet"
 def latest_per_record(batch: DataFrame, order: Sequence[str] = ("updatedAt", "line_no")) -> DataFrame:
     """One row per non-null logId: the one with the greatest ``order`` values.
 
-    Null sorts lowest. Runs as a hash aggregate (partial per task), not a sort.
+    Null sorts lowest. Each task keeps one row per record before the shuffle.
     """
     cols = [c for c in batch.columns]
     chosen = batch.where(F.col("logId").isNotNull()).groupBy("logId").agg(

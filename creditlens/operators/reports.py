@@ -49,10 +49,6 @@ def band_label(band: Column) -> Column:
     return F.when(band.between(1, BAND_COUNT), F.element_at(labels, band))
 
 
-# Largest band table joined by broadcast (it has one row per band).
-MAX_BANDS = 10_000
-
-
 def with_band(scored: DataFrame, include_upper: bool = False, bands: DataFrame | None = None) -> DataFrame:
     """Scores plus ``band`` and ``score_range``.
 
@@ -64,7 +60,6 @@ def with_band(scored: DataFrame, include_upper: bool = False, bands: DataFrame |
     if bands is None:
         return banded.withColumn("score_range", band_label(F.col("band")))
     labels = bands.select(F.col("band").cast("int").alias("band"), "score_range")
-    labels = F.broadcast(labels) if labels.count() <= MAX_BANDS else labels
     return banded.join(labels, "band", "left").select(*scored.columns, "band", "score_range")
 
 
@@ -201,10 +196,15 @@ def cohort_profile(
         F.avg((F.col("liquidation_flag") == 1).cast("double")).alias("liquidated_share"),
         F.avg((F.col("borrow_to_repay_ratio") == RATIO_CAP).cast("double")).alias("capped_ratio_share"),
     )
-    for m in COHORT_MEDIANS:
-        med = exact_median(tagged, m, ["cohort"]).withColumnRenamed("median", f"median_{m}")
-        profile = profile.join(F.broadcast(med), "cohort", "left")
-    return profile
+    # All features are ranked in one pass, as rows of (cohort, feature, value).
+    values = F.array(
+        *[F.struct(F.lit(m).alias("feature"), F.col(m).cast("double").alias("value")) for m in COHORT_MEDIANS]
+    )
+    medians = exact_median(tagged.select("cohort", F.inline(values)), "value", ["cohort", "feature"])
+    wide = medians.groupBy("cohort").agg(
+        *[F.max(F.when(F.col("feature") == m, F.col("median"))).alias(f"median_{m}") for m in COHORT_MEDIANS]
+    )
+    return profile.join(F.broadcast(wide), "cohort", "left")
 
 
 def count_below(

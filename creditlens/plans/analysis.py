@@ -24,18 +24,15 @@ WALLET = "userWallet"
 
 def custom_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every wallet scored under each card of the scorecard table."""
-    card_list = cards.load_scorecards(read_scorecards(spark, table_dir))
-    features = materialized_features(spark, table_dir)
-    return scoring.score_cards(features, card_list).select("card_id", WALLET, "raw_score", "credit_score")
+    return cards.score_card_table(materialized_features(spark, table_dir), read_scorecards(spark, table_dir))
 
 
 def card_rank_shift(spark: SparkSession, table_dir: str, baseline: str = DEFAULT_CARD.card_id) -> DataFrame:
     """Rank of each wallet under every non-baseline card against its baseline rank."""
-    card_list = cards.load_scorecards(read_scorecards(spark, table_dir))
-    if baseline not in {c.card_id for c in card_list}:
+    table = read_scorecards(spark, table_dir)
+    if table.where(F.col("card_id") == baseline).isEmpty():
         raise ValueError(f"scorecard table has no card {baseline!r}")
-    features = materialized_features(spark, table_dir)
-    scored = materialize(scoring.score_cards(features, card_list), "card_scores")
+    scored = materialize(cards.score_card_table(materialized_features(spark, table_dir), table), "card_scores")
     ranked = reports.ranks(scored.select("card_id", WALLET, "credit_score"), ["card_id"])
     base = ranked.where(F.col("card_id") == baseline).select(WALLET, F.col("rank").alias("default_rank"))
     other = ranked.where(F.col("card_id") != baseline).select("card_id", WALLET, F.col("rank").alias("card_rank"))
@@ -83,39 +80,16 @@ MONTH_STARTS = (
 
 
 def features_at_cutoffs(tx: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """Wallet features of the rows before each cut-off, keyed by ``(cutoff, userWallet)``.
-
-    Rows are aggregated once per (wallet, period between consecutive cut-offs)
-    and only these partials are fanned out to the cut-offs after them, so the
-    raw log is never copied per cut-off. Distinct hashes count from the period
-    of their first row.
-    """
+    """Wallet features of the rows before each cut-off, keyed by ``(cutoff, userWallet)``."""
     cuts = sorted(cutoffs)
     n = len(cuts)
     cut_array = F.array(*[F.lit(c) for c in cuts])
     # period p: the number of cut-offs at or before the row; the row counts for cut-offs p..n-1.
     period = F.size(F.filter(cut_array, lambda c: c <= F.col("timestamp")))
     timed = tx.where(F.col("timestamp").isNotNull()).withColumn("_period", period).where(F.col("_period") < n)
-    fan_out = F.explode(F.sequence(F.col("_period"), F.lit(n - 1))).alias("_cut")
-
-    parts = feat.wallet_partials(timed, by=("_period",))
-    combined = feat.combine_partials(parts.select(fan_out, *parts.columns), by=("_cut",))
-    first_seen = (
-        feat.drop_null_keys(timed, (WALLET, "txHash"))
-        .groupBy(WALLET, "txHash")
-        .agg(F.min("_period").alias("_period"))
-        .groupBy(WALLET, "_period")
-        .agg(F.count("*").alias("_hashes"))
-    )
-    hashes = (
-        first_seen.select(fan_out, WALLET, "_hashes")
-        .groupBy("_cut", WALLET)
-        .agg(F.sum("_hashes").alias("total_transactions"))
-    )
-    agg = combined.join(hashes, ["_cut", WALLET], "left")
-    features = feat.derive_features(agg, by=("_cut",))
-    return features.withColumn("cutoff", F.element_at(cut_array, F.col("_cut") + 1)).drop("_cut").select(
-        "cutoff", *[c for c in features.columns if c != "_cut"]
+    features = feat.cumulative_features(timed, n)
+    return features.select(
+        F.element_at(cut_array, F.col("upto") + 1).alias("cutoff"), *[c for c in features.columns if c != "upto"]
     )
 
 

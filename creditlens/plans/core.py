@@ -13,7 +13,6 @@ executor never re-runs the aggregation over the raw log.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,8 +158,7 @@ def usd_pivot_discovered(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def activity_with_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each wallet's activity row with its per-action USD totals attached (0 if none)."""
-    tx = _tx(spark, table_dir)
-    return feat.attach_totals(feat.wallet_activity(tx), feat.usd_pivot(tx))
+    return feat.activity_with_totals(_tx(spark, table_dir))
 
 
 def wallet_features(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -292,49 +290,48 @@ def score_json_export(spark: SparkSession, path: str, json_lines: bool = True) -
 # ---------------------------------------------------------------- reports
 
 
-def _scores(spark: SparkSession, table_dir: str) -> DataFrame:
-    # Scores are a deterministic projection of the written feature table, so a
-    # cached copy that is recomputed after a lost executor gives identical values.
-    return scored_wallets(spark, table_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def _written_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The scored wallets as a written table, for reports that read them more than once."""
+    return materialize(scored_wallets(spark, table_dir), "scored_wallets")
 
 
 def score_band(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each wallet's score with its band and label."""
-    scored = _scores(spark, table_dir).select(WALLET, "credit_score")
+    scored = _written_scores(spark, table_dir).select(WALLET, "credit_score")
     return reports.with_band(scored, bands=read_score_bands(spark, table_dir))
 
 
 def score_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
     """Wallets per score band, all ten bands, in order."""
-    return reports.score_distribution(_scores(spark, table_dir), read_score_bands(spark, table_dir))
+    return reports.score_distribution(scored_wallets(spark, table_dir), read_score_bands(spark, table_dir))
 
 
 def score_distribution_inclusive(spark: SparkSession, table_dir: str) -> DataFrame:
     """Wallets per band with the top band closed at 1000."""
     return reports.score_distribution(
-        _scores(spark, table_dir), read_score_bands(spark, table_dir), include_upper=True
+        _written_scores(spark, table_dir), read_score_bands(spark, table_dir), include_upper=True
     )
 
 
 def top_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five highest-scoring wallets with the features that explain them."""
-    return reports.top_wallets(_scores(spark, table_dir))
+    return reports.top_wallets(scored_wallets(spark, table_dir))
 
 
 def bottom_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
     """The five lowest-scoring wallets with the features that explain them."""
-    return reports.bottom_wallets(_scores(spark, table_dir))
+    return reports.bottom_wallets(scored_wallets(spark, table_dir))
 
 
 def leaderboard(spark: SparkSession, table_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` best wallets with a two-decimal display score."""
-    return reports.leaderboard(_scores(spark, table_dir), n)
+    return reports.leaderboard(scored_wallets(spark, table_dir), n)
 
 
 def credit_report(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score all wallets and deliver the report: histogram, top five and bottom
     five written as tables under ``output_dir``; returns the ten-best leaderboard."""
-    scored = _scores(spark, table_dir)
+    scored = _written_scores(spark, table_dir)
     out = (output_dir or new_table_path(spark, "credit_report")).rstrip("/")
     bands = read_score_bands(spark, table_dir)
     write_table(reports.score_distribution(scored, bands), f"{out}/score_distribution")
@@ -345,12 +342,12 @@ def credit_report(spark: SparkSession, table_dir: str, output_dir: str | None =
 
 def cohort_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Low, middle and high scorers profiled."""
-    return reports.cohort_profile(_scores(spark, table_dir))
+    return reports.cohort_profile(_written_scores(spark, table_dir))
 
 
 def score_percentile_rank(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each wallet's exact percentile position."""
-    return reports.percentile_rank(_scores(spark, table_dir).select(WALLET, "credit_score"))
+    return reports.percentile_rank(_written_scores(spark, table_dir).select(WALLET, "credit_score"))
 
 
 # Probabilities reported by the score quantile summary.
@@ -359,7 +356,7 @@ QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
 def approx_score_quantiles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Approximate score percentiles with a bounded rank error."""
-    return reports.score_quantiles(_scores(spark, table_dir), QUANTILE_PROBABILITIES)
+    return reports.score_quantiles(scored_wallets(spark, table_dir), QUANTILE_PROBABILITIES)
 
 
 def approx_wallet_transactions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -381,12 +378,13 @@ def wallet_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
         .agg(F.count("*").alias("_rows"))
         .orderBy(F.desc("_rows"), F.asc(WALLET))
         .limit(1)
-        .select(WALLET)
+        .collect()
     )
+    address = busiest[0][WALLET] if busiest else None
     scored = reports.with_band(
-        _scores(spark, table_dir).select(WALLET, "credit_score"), bands=read_score_bands(spark, table_dir)
+        _written_scores(spark, table_dir).select(WALLET, "credit_score"), bands=read_score_bands(spark, table_dir)
     )
-    target = scored.join(busiest, WALLET)
+    target = scored.where(F.col(WALLET) == F.lit(address))
     # The looked-up wallet is one row: its score becomes a literal of the rank query.
     found = target.select("credit_score").collect()
     higher = F.count_if(F.col("credit_score") > F.lit(found[0].credit_score)) if found else F.lit(0)

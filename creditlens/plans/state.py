@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 Merge = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
@@ -40,6 +40,22 @@ class Version:
     folder: str
 
 
+COMMIT_SCHEMA = "version bigint, folder string"
+
+
+def _read_commits(spark: SparkSession, root: str) -> list[Row]:
+    """The rows of the commit log; none before the first commit.
+
+    A log that exists but cannot be read is an error, never an empty table.
+    """
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 class IncrementalTable:
     """A versioned state table with exactly counted distinct pairs.
 
@@ -71,10 +87,7 @@ class IncrementalTable:
     # ------------------------------------------------------------ versions
 
     def _commits(self) -> list[Version]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
+        rows = _read_commits(self.spark, self.root)
         chosen: dict[int, str] = {}
         for r in rows:
             if r.version not in chosen or r.folder < chosen[r.version]:
@@ -156,8 +169,10 @@ class IncrementalTable:
             applied = self._chain(earlier, "records")
             if applied is not None:
                 batch = batch.join(applied, "_record", "left_anti")
-        # The batch feeds three writes; keep it rather than re-reading its source.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # A batch feeds three writes, so it is kept. The first load can be a whole
+        # log: it is read again instead, for its pairs by their columns alone.
+        if base is not None:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         new_pairs = self.pairs(batch)
         known = self._chain(earlier, "pairs")
         if known is not None:
@@ -183,7 +198,8 @@ class IncrementalTable:
                 upto.write.mode("errorifexists").parquet(f"{folder}/{part}_upto")
         commit = self.spark.createDataFrame([(version, folder)], "version bigint, folder string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        batch.unpersist()
+        if base is not None:
+            batch.unpersist()
         return self.spark.read.parquet(f"{folder}/state")
 
 
@@ -199,10 +215,7 @@ class SnapshotTable:
         self.root = root.rstrip("/")
 
     def latest(self) -> DataFrame | None:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return None
+        rows = _read_commits(self.spark, self.root)
         if not rows:
             return None
         top = max(rows, key=lambda r: (r.version, r.folder))

@@ -25,6 +25,7 @@ continuously.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +75,15 @@ def split_branches(batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFra
 
 
 def _run(stream: DataFrame, on_batch, checkpoint: str, trigger: dict | None) -> None:
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    def evaluated_once(batch: DataFrame, batch_id: int) -> None:
+        # The rows and the first-seen pairs are read separately, from one evaluation.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(evaluated_once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     query = writer.start()
     if (trigger or {"availableNow": True}).get("availableNow"):

@@ -23,9 +23,32 @@ def _features(spark, table_dir):
 
 
 def test_cards_load_in_position_order(spark, odd_dir):
-    loaded = {c.card_id: c for c in cards.load_scorecards(read_scorecards(spark, odd_dir))}
-    assert loaded["default"].terms == DEFAULT_CARD.terms
-    assert loaded["with_flashloans"].features[-1] == "total_flashloan_usd"
+    loaded = {c.card_id: c.terms for c in cards.card_terms(read_scorecards(spark, odd_dir)).collect()}
+    assert tuple(Term(t.feature, t.scaling, t.weight) for t in loaded["default"]) == DEFAULT_CARD.terms
+    assert loaded["with_flashloans"][-1].feature == "total_flashloan_usd"
+
+
+def test_card_table_of_many_terms_scores_like_single_cards(spark, odd_dir):
+    f = _features(spark, odd_dir)
+    terms = DEFAULT_CARD.terms + (Term("total_flashloan_usd", "benefit", 0.05),)
+    schema = "card_id string, position int, feature string, scaling string, weight double"
+    rows = [(f"card{k}", i, t.feature, t.scaling, t.weight * k) for k in (1, 2) for i, t in enumerate(terms, 1)]
+    # One card of 12,000 terms: a tiny part of each weight, many times over.
+    rows += [("long", i, t.feature, t.scaling, t.weight / 1500) for i, t in enumerate(DEFAULT_CARD.terms * 1500, 1)]
+    got = {(r.card_id, r.userWallet): r for r in cards.score_card_table(f, spark.createDataFrame(rows, schema)).collect()}
+    expected = scoring.score_cards(f, [DEFAULT_CARD]).collect()
+    assert len(got) == 3 * len(expected)
+    for r in expected:
+        assert got["card1", r.userWallet].raw_score == r.raw_score
+        for card in ("card1", "card2", "long"):
+            assert abs(got[card, r.userWallet].credit_score - r.credit_score) < 1e-6
+
+
+def test_card_with_unknown_scaling_fails(spark, odd_dir):
+    schema = "card_id string, position int, feature string, scaling string, weight double"
+    table = spark.createDataFrame([("bad", 1, "repay_count", "bonus", 1.0)], schema)
+    with pytest.raises(Exception, match="unknown scaling in scorecard bad"):
+        cards.score_card_table(_features(spark, odd_dir), table).collect()
 
 
 def test_custom_weights_match_model_and_scale_law(spark, odd_dir):
