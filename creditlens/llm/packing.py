@@ -18,6 +18,7 @@ and a repeated task gives the same sequences under the same ids.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -48,11 +49,19 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def text_encoder(vocabulary: bytes) -> Callable[[str], bytes]:
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """The tokens added to a vocabulary with their ids, from the tokenizer's JSON file beside the rank file, if there."""
+    path = os.path.splitext(vocabulary)[0] + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def text_encoder(vocabulary: bytes, added: dict[str, int]) -> Callable[[str], bytes]:
     """A function from a text to its token ids, as little-endian unsigned 32-bit integers.
 
-    ``vocabulary`` is the content of a rank file. Names of special tokens that
-    occur in a text are ordinary text.
+    ``vocabulary`` is the content of a rank file. Where an ``added`` token stands in a text, it is one id.
     """
     import tiktoken
 
@@ -60,10 +69,14 @@ def text_encoder(vocabulary: bytes) -> Callable[[str], bytes]:
     for line in vocabulary.splitlines():
         token, rank = line.split()
         ranks[base64.b64decode(token)] = int(rank)
-    encode = tiktoken.Encoding(
-        "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
-    return lambda text: np.array(encode(text), "<u4").tobytes()
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def encode(text: str) -> bytes:
+        found = any(token in text for token in added)
+        ids = encoding.encode(text, allowed_special="all") if found else encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 class LevelPacker:
@@ -150,12 +163,14 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
 
     ``vocabulary`` is the path of a rank file, by default the one in ``TOKENIZER_DIR``.
     """
-    with open(vocabulary or vocabulary_path(), "rb") as file:
+    vocabulary = vocabulary or vocabulary_path()
+    with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    added = added_tokens(vocabulary)
     names = [field.split()[0] for field in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(ranks.value)
+        encode = text_encoder(ranks.value, added)
         packer = LevelPacker(window, TaskContext.get().partitionId() << 36)
 
         def table(rows: list[tuple]) -> pa.RecordBatch:

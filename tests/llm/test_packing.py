@@ -44,6 +44,7 @@ def check_pieces(rows, texts, window=1024):
 def test_every_id_lies_in_one_piece_and_nothing_is_padded(spark):
     texts = {k: "one two  three\n" * (k * k % 97) for k in range(120)}
     texts |= {200: None, 201: "", 202: "long words " * 9000, 203: " \n \t é漢字   x "}
+    texts |= {204: "a <|endoftext|> b", 205: "<|endoftext|><|endoftext|>\n  <|endoftext|"}
     frame = spark.createDataFrame([(k, v, "other") for k, v in texts.items()], SCHEMA)
     lengths = check_pieces(pack_documents(frame.repartition(3)).collect(), texts)
     assert all(length == 1024 or length & (length - 1) == 0 for length in lengths)
