@@ -37,12 +37,6 @@ def line_signs(line: str) -> tuple[str, str, str, str]:
     return name, decoration, str(min(len(line).bit_length(), 10)), end if end in "?!.:" else ""
 
 
-def without_mark(line: str) -> str:
-    """The line after its speaker mark."""
-    mark = _MARK.match(line)
-    return line[mark.end() :].lstrip() if mark else line
-
-
 @dataclass
 class SpeakerModel:
     """Log probabilities of starts, of changes between states, and of each sign of a line in each state."""
@@ -68,6 +62,19 @@ class SpeakerModel:
             at.append(int(choice[at[-1]]))
         return at[::-1], float(best.max())
 
+    def marks(self, name: str, role: str) -> bool:
+        """Whether labelled turns of ``role`` begin with this name, and do so more often than their other lines."""
+        if role + BEGINS not in self.states or (0, name) not in self.signs:
+            return False
+        log_p, begins = self.signs[0, name], self.states.index(role + BEGINS)
+        inside = log_p[self.states.index(role)] if role in self.states else -np.inf
+        return bool(log_p[begins] > max(self.unseen[0][begins] + 1e-9, inside))
+
+    def without_mark(self, line: str, role: str) -> str:
+        """The first line of a turn after its speaker mark; a word that only looks like one stays."""
+        mark = _MARK.match(line)
+        return line[mark.end() :].lstrip() if mark and self.marks(mark[2].lower(), role) else line
+
     def turns(self, text: str) -> tuple[list[dict[str, str]], float]:
         """The turns of a transcript; blank lines between them are dropped."""
         if not text.strip():
@@ -79,7 +86,7 @@ class SpeakerModel:
             name = self.states[state]
             role = name.removesuffix(BEGINS)
             if name.endswith(BEGINS) or not turns or turns[-1][0] != role:
-                turns.append((role, [without_mark(line)]))
+                turns.append((role, [self.without_mark(line, role)]))
             else:
                 turns[-1][1].append(line)
         return [{"role": role, "text": "\n".join(own).strip()} for role, own in turns], log_p

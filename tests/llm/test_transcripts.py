@@ -42,6 +42,13 @@ def test_turns_of_held_out_transcripts(spark, written):
     assert row.chat == "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in row.turns)
 
 
+def test_words_that_look_like_marks_stay(spark, written):
+    model = train_speaker_model(spark.createDataFrame([row for row, _ in written[:200]], SCHEMA))
+    answer = "Warning: do not open the plan before you see what comes next to see what the plan is and what comes next."
+    turns, _ = model.turns(f"<human> what is the plan to see next?\n{answer}")
+    assert turns == [{"role": "user", "text": "what is the plan to see next?"}, {"role": "assistant", "text": answer}]
+
+
 def test_path_is_the_most_probable_of_all(spark, written):
     model = train_speaker_model(spark.createDataFrame([row for row, _ in written[:50]], SCHEMA))
     for (_, text, _, _), _ in written[50:60]:
