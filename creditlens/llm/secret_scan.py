@@ -179,6 +179,17 @@ def secret_finder(
     return find
 
 
+def places_of(text: Column, values: Column) -> Column:
+    """Where each of ``values`` begins in ``text``, from 1; they stand there in this order without overlap."""
+
+    def step(found: Column, value: Column) -> Column:
+        place = F.call_function("locate", value, text, found["next"])
+        return F.struct(F.concat(found["places"], F.array(place)).alias("places"), (place + F.length(value)).alias("next"))
+
+    start = F.struct(F.array().cast("array<int>").alias("places"), F.lit(1).alias("next"))
+    return F.aggregate(values, start, step, lambda found: found["places"])
+
+
 def secrets_in(candidates: Column | str, threshold: float = 0.5) -> Column:
     """The candidates that are more likely a secret than not."""
     return F.filter(candidates, lambda x: x["score"] >= threshold)
@@ -205,20 +216,27 @@ def mask_secrets(docs: DataFrame, find: Callable[[Column | str, Column | str], C
     return docs.select(*names)
 
 
-def secret_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    """For every document: how many candidates and secrets it holds, and a digest and the place of each secret."""
-    find = secret_finder(example_findings(spark))
-    docs = read_table(spark, table_dir, "documents").select("doc_id", "text", find("text", "source").alias("candidates"))
-    docs = docs.withColumn("secrets", secrets_in("candidates"))
-    place = F.transform(
+def report_secrets(docs: DataFrame, find: Callable[[Column | str, Column | str], Column]) -> DataFrame:
+    """For each row of ``docs`` (``doc_id``, ``text``, ``source``): its candidates and secrets in number, a digest and the place of each secret."""
+    docs = docs.select("doc_id", "text", find("text", "source").alias("candidates"))
+    # All candidates are placed, as each is searched for after the one before it.
+    places = places_of(F.col("text"), F.col("candidates.value"))
+    placed = F.zip_with("candidates", places, lambda x, place: F.struct(place.alias("position"), x["value"].alias("value"), x["score"].alias("score")))
+    docs = docs.withColumn("secrets", secrets_in(placed))
+    described = F.transform(
         "secrets",
         lambda x: F.struct(
-            F.position(x["value"], F.col("text")).alias("position"),
+            x["position"].alias("position"),
             F.length(x["value"]).alias("length"),
             F.sha2(x["value"], 256).alias("sha256"),
             x["score"].alias("score"),
         ),
     )
     return docs.select(
-        "doc_id", F.size("candidates").alias("n_candidates"), F.size("secrets").alias("n_secrets"), place.alias("secrets")
+        "doc_id", F.size("candidates").alias("n_candidates"), F.size("secrets").alias("n_secrets"), described.alias("secrets")
     )
+
+
+def secret_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The secrets of every document of the dataset, with their places."""
+    return report_secrets(read_table(spark, table_dir, "documents"), secret_finder(example_findings(spark)))
