@@ -8,9 +8,10 @@ character.
 
 Words repeat, so a task scores each distinct word once and adds up the rest.
 
-A text in a language that has no model must be rejected. How well such a text would fit is
-measured on calibration texts, by their second-best model: it knows nothing of their
-language. A text that fits its best model no better than that is rejected.
+A text in a language that has no model must be rejected. How well such a text would fit a model is
+measured for each model on calibration texts in the other languages. Close relatives of the
+model's language, whose texts fit it like its own, are left out. The limit lies halfway between the
+model's own texts and the nearest of the others. With close relatives alone there is no limit.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ UNSEEN_ACCEPTED = 0.05
 STEADY_CHARS = 50
 """Texts of fewer characters may deviate more, as the square root of their length."""
 
+OWN_KEPT = 0.99
+"""Share of a language's own texts that its limit must leave room for; languages that fit as well are relatives."""
+
 UNKNOWN = "und"
 
 _BETWEEN = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -225,8 +229,11 @@ def _word_counts(docs: DataFrame) -> dict[str, Counter]:
     return found
 
 
-def _model_scores(models: LanguageModels) -> Callable[[Column | str], Column]:
-    """A column function: the best language, its posterior probability, nats per character of it and the next best, characters."""
+def _model_scores(models: LanguageModels, every: bool = False) -> Callable[[Column | str], Column]:
+    """A column function: the best language, its posterior probability, its nats per character, and the characters.
+
+    With ``every``, ``all_nats`` holds the nats of each language, else it is empty.
+    """
     shared = SparkSession.active().sparkContext.broadcast(
         (models.languages, [tuple(vars(level).values()) for level in models.levels])
     )
@@ -241,12 +248,32 @@ def _model_scores(models: LanguageModels) -> Callable[[Column | str], Column]:
             top = log_p.max(axis=1, keepdims=True)
             posterior = np.where(chars > 0, 1 / np.exp(log_p - top).sum(axis=1), 0)
             names = [languages[k] if n else UNKNOWN for k, n in zip(best.tolist(), chars.tolist())]
-            nats = np.sort(-log_p, axis=1)[:, :2] / np.where(chars > 0, chars, 1)[:, None]
-            return names, posterior, nats[:, 0], nats[:, -1], chars
+            nats = -log_p / np.where(chars > 0, chars, 1)[:, None]
+            return names, posterior, nats.min(axis=1), chars, list(nats) if every else [[]] * len(nats)
 
         return step
 
-    return per_text(start, "lang string, posterior double, nats double, next_nats double, chars double")
+    return per_text(start, "lang string, posterior double, nats double, chars double, all_nats array<double>")
+
+
+def _limits(texts: DataFrame, languages: list[str], unseen: float) -> dict[str, tuple[float, float]]:
+    """For each language, the usual nats of its texts and how many more a text may need.
+
+    ``texts`` holds the ``lang`` of each calibration text and its ``all_nats``.
+    """
+    nats = texts.select("lang", F.posexplode("all_nats").alias("model", "nats")).groupBy("lang", "model")
+    measured = nats.agg(F.avg("nats"), F.percentile_approx("nats", F.lit(unseen)), F.percentile_approx("nats", F.lit(OWN_KEPT)))
+    rows = {(lang, languages[model]): values for lang, model, *values in measured.collect()}
+    limits = {}
+    for model in languages:
+        if (model, model) not in rows:
+            continue  # nothing to measure by
+        usual, _, most = rows[model, model]
+        others = [low for (lang, other), (_, low, _) in rows.items() if other == model != lang]
+        nearest = min((low for low in others if low > most), default=float("inf"))
+        # Halfway, as a language never seen can be nearer than any of those known.
+        limits[model] = usual, (most + nearest) / 2 - usual
+    return limits
 
 
 def language_guesser(
@@ -279,15 +306,13 @@ def language_guesser(
     if not counts:
         nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
         return lambda text: nothing
-    scores = _model_scores(fit_models(counts))
+    models = fit_models(counts)
+    scores = _model_scores(models)
 
-    held_back = chosen(0.8, 1).select("lang", scores("text").alias("s"))
-    own, foreign = (
-        held_back.where(f"s.lang = lang and s.chars >= {STEADY_CHARS}")
-        .agg(F.avg("s.nats"), F.percentile_approx("s.next_nats", F.lit(unseen)))
-        .first()
-    )
-    room = foreign - own if own is not None and len(counts) > 1 else float("inf")
+    held_back = chosen(0.8, 1).select("lang", _model_scores(models, every=True)("text").alias("s"))
+    steady = held_back.where(f"s.lang = lang and s.chars >= {STEADY_CHARS}").select("lang", "s.all_nats")
+    limits = {lang: (0.0, float("inf")) for lang in models.languages} | _limits(steady, models.languages, unseen)
+    usual, room = (F.create_map(*(F.lit(x) for lang, pair in limits.items() for x in (lang, pair[k]))) for k in (0, 1))
 
     def guess(text: Column | str) -> Column:
         found = scores(text)
@@ -295,7 +320,7 @@ def language_guesser(
         return F.struct(
             found["lang"].alias("lang_pred"),
             found["posterior"].alias("score"),
-            ((found["chars"] > 0) & (found["nats"] - (own or 0.0) <= room * slack)).alias("accepted"),
+            ((found["chars"] > 0) & (found["nats"] - F.try_element_at(usual, found["lang"]) <= F.try_element_at(room, found["lang"]) * slack)).alias("accepted"),
         )
 
     return guess

@@ -61,6 +61,25 @@ def test_held_out_texts_and_texts_in_no_known_language(spark):
     assert all(g.lang_pred == lang and g.accepted and 0 <= g.score <= 1 for lang, g in got.values())
 
 
+def test_relatives_and_rich_scripts_are_kept(spark):
+    rng = random.Random(4)
+    signs = [chr(0x4E00 + k) for k in range(1500)]
+
+    def text(lang):
+        if lang == "signs":
+            return " ".join("".join(rng.choices(signs, k=4)) for _ in range(60))
+        own = invented(rng, lang[:2], 60)
+        return own.replace("neru", "nero") if lang == "aa2" else own  # nearly the same language as aa
+
+    langs = ["aa", "aa2", "bb", "cc", "signs"]
+    rows = [(k, text(langs[k % 5]), langs[k % 5], "") for k in range(1000)]
+    guess = language_guesser(spark.createDataFrame(rows[:700], SCHEMA))
+    foreign = [(2000 + k, "Ωψφ ζξθ δλσ " * 40, "none", "") for k in range(3)]
+    new = spark.createDataFrame(rows[700:] + foreign, SCHEMA).select("lang", guess("text").alias("g")).collect()
+    kept = {lang: np.mean([row.g.accepted for row in new if row.lang == lang]) for lang in [*langs, "none"]}
+    assert kept.pop("none") == 0 and min(kept.values()) >= 0.95, kept
+
+
 def test_odd_texts(spark):
     rows = [(1, "kalomi neru", "aa", ""), (2, "schung einkeit", "bb", ""), (3, None, "aa", ""), (4, "mi", None, "")]
     guess = language_guesser(spark.createDataFrame(rows, SCHEMA))
