@@ -3,7 +3,8 @@
 Each module holds one operator and the query that applies it to a dataset
 folder: quality scoring, packing, language identification, language-model
 scoring, URL filtering, nearest-neighbour search, benchmark decontamination,
-transcript parsing, near-duplicate joins and secret detection.
+transcript parsing, near-duplicate joins, secret detection, source mixing, shared
+conversation starts and hard negatives.
 
 Functions that run inside Spark's Python workers are pickled by value, so the
 workers need only numpy, pyarrow and the tokenizer or matching library that an
