@@ -310,7 +310,9 @@ def language_guesser(
     scores = _model_scores(models)
 
     held_back = chosen(0.8, 1).select("lang", _model_scores(models, every=True)("text").alias("s"))
-    steady = held_back.where(f"s.lang = lang and s.chars >= {STEADY_CHARS}").select("lang", "s.all_nats")
+    # A condition in a filter would score every text a second time.
+    steady = F.when((F.col("s.lang") == F.col("lang")) & (F.col("s.chars") >= STEADY_CHARS), F.col("s.all_nats"))
+    steady = held_back.select("lang", steady.alias("all_nats"))
     limits = {lang: (0.0, float("inf")) for lang in models.languages} | _limits(steady, models.languages, unseen)
     usual, room = (F.create_map(*(F.lit(x) for lang, pair in limits.items() for x in (lang, pair[k]))) for k in (0, 1))
 
