@@ -20,8 +20,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,9 @@ SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# White space so long that the split pattern, which steps back from its end, would fail.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}+")
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long"
@@ -69,11 +74,24 @@ def text_encoder(vocabulary: bytes, added: dict[str, int]) -> Callable[[str], by
     for line in vocabulary.splitlines():
         token, rank = line.split()
         ranks[base64.b64decode(token)] = int(rank)
-    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    words, gaps = (
+        tiktoken.Encoding("vocabulary", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (SPLIT_PATTERN, r"\s+")
+    )
+    added_token = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+
+    def encode_part(text: str) -> Iterator[list[int]]:
+        at = 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))  # the last blank goes with the next word
+            yield words.encode_ordinary(text[at : gap.start()])
+            yield gaps.encode_ordinary(text[gap.start() : end])
+            at = end
+        yield words.encode_ordinary(text[at:] if at else text)
 
     def encode(text: str) -> bytes:
-        found = any(token in text for token in added)
-        ids = encoding.encode(text, allowed_special="all") if found else encoding.encode_ordinary(text)
+        ids = []
+        for part in added_token.split(text) if added_token else [text]:
+            ids += [added[part]] if part in added else chain.from_iterable(encode_part(part))
         return np.array(ids, "<u4").tobytes()
 
     return encode

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from creditlens.llm.packing import PIECES, LevelPacker, pack_documents
+from creditlens.llm.packing import PIECES, LevelPacker, added_tokens, pack_documents, text_encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, start string"
 
@@ -50,6 +50,16 @@ def test_every_id_lies_in_one_piece_and_nothing_is_padded(spark):
     assert all(length == 1024 or length & (length - 1) == 0 for length in lengths)
 
 
+def test_very_long_white_space_has_the_same_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(vocabulary_path(), "rb") as file:
+        encode = text_encoder(file.read(), added_tokens(vocabulary_path()))
+    gaps = " " * 1_000_000, "\n" * 1_000_000, " \t\u3000" * 20_000, " " * 30_000 + "\x1c"
+    for text in [f"a{gap}{end}" for gap in gaps for end in ("word", "", "\n.", "<|endoftext|> b")]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == np.array(expected, "<u4").tobytes()
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = pack_documents(spark.createDataFrame([], SCHEMA))
     assert empty.collect() == []
