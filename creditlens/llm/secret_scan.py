@@ -1,7 +1,8 @@
 """Finds secrets in texts: keys, tokens and passwords.
 
-A pattern finds candidates: long runs of letters and digits. Most of them are no secrets
-but card numbers, commit ids, file names or placeholders. A random forest removes these. It
+A pattern finds candidates: long runs of letters and digits, whatever is assigned to a name such as ``password``, and
+passwords in addresses. Most of them are no secrets
+but card numbers, commit ids, file names, placeholders or plain words. A random forest removes these. It
 judges a candidate by its length, how its characters change, how much of it is made of dictionary
 words, the path of its source and the words before it, and is trained on labelled findings.
 
@@ -28,13 +29,25 @@ VALUE = "[A-Za-z0-9_+/-]{16,}"
 # How keys of some well-known issuers begin.
 ISSUERS = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk_live_|xox[abp]-"
 
-# The name before a value with what stands between them, then a value with a digit or an issuer's mark.
-CANDIDATE = (
-    r"""(?:(?<![\p{L}_])[\p{L}_]{1,40}["']?\s{0,2}[:=]?\s{0,2}["']?)?"""
-    rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|{ISSUERS}){VALUE}"
+CREDENTIAL_NAMES = "pass|pwd|secret|token|key|auth|bearer|credential"
+
+# A name, the assignment after it, and the kind of credential that may come first.
+ASSIGNED = r"""[\p{L}_]++["']?\s{0,2}[:=]\s{0,2}["']?(?:(?:Bearer|Basic) )?"""
+LOGIN = "://[^\\s:/@]{1,64}:"
+ANY_VALUE = r"""[^\s"'<>]{5,}[^\s"'<>.,;:)\]}]"""
+
+CANDIDATE = "|".join(
+    [
+        # Anything of six characters or more that is assigned to the name of a credential.
+        rf"""(?<![\p{{L}}_])(?=[\p{{L}}_]{{1,40}}+["']?\s{{0,2}}[:=])(?=[\p{{L}}_]*?(?i:{CREDENTIAL_NAMES})){ASSIGNED}{ANY_VALUE}""",
+        # The password of an address with a login.
+        rf"{LOGIN}[^\s/@]{{6,128}}(?=@|\z)",
+        # A long value with a digit or an issuer's mark, and the name before it with what stands between them.
+        r"""(?:(?<![\p{L}_])[\p{L}_]{1,40}["']?\s{0,2}[:=]?\s{0,2}["']?)?"""
+        rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|{ISSUERS}){VALUE}",
+    ]
 )
 
-CREDENTIAL_NAMES = "pass|pwd|secret|token|key|auth|bearer|credential"
 DIGEST_NAMES = "commit|sha|md5|hash|digest|checksum|revision|uuid|id$"
 SAMPLE_PATHS = "(^|[/_.-])(tests?|docs?|examples?|samples?|fixtures?)($|[/_.-])"
 
@@ -49,7 +62,16 @@ DICTIONARY = (
 
 FEATURES = (
     "length", "digits", "capitals", "marks", "variety", "changes", "syllables", "dictionary", "issuer",
-    "named_credential", "named_digest", "assigned", "quoted", "sample_path",
+    "named_credential", "named_digest", "assigned", "quoted", "sample_path", "login", "lone_word",
+)
+
+# Everyday words, for made-up passwords and for plain words that stand after the name of a credential.
+EVERYDAY = (
+    "anchor basket bridge butter candle carpet cloud copper correct dragon engine family flower forest "
+    "garden hammer horse island jacket kitchen ladder lemon market meadow monkey mountain needle ocean "
+    "orange paper pencil pepper planet pocket purple rabbit river rocket saddle salmon school silver "
+    "spring staple stone summer sunset table thunder ticket tiger tunnel valley velvet village window "
+    "winter yellow required optional hidden unknown missing invalid string nothing important"
 )
 
 MOST_FINDINGS = 20_000
@@ -61,7 +83,8 @@ DEPTH = 6
 
 def value_of(found: Column) -> Column:
     """The value of a candidate, without what stands before it."""
-    return F.regexp_extract(found, f"({VALUE})$", 1)
+    assigned = F.regexp_extract(found, f"^(?:{LOGIN}|{ASSIGNED})(.+)$", 1)
+    return F.when(assigned != "", assigned).otherwise(F.regexp_extract(found, f"({VALUE})$", 1))
 
 
 def describe(found: Column, path: Column) -> list[Column]:
@@ -79,7 +102,7 @@ def describe(found: Column, path: Column) -> list[Column]:
         length.cast("double"),
         share("[0-9]"),
         share("[A-Z]"),
-        share("[_+/-]"),
+        share("[^A-Za-z0-9]"),
         F.size(F.array_distinct(F.split(F.lower(value), ""))) / length,
         share("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"),
         share("[b-df-hj-np-tv-z](?=[aeiou])", F.lower(value)),
@@ -90,6 +113,8 @@ def describe(found: Column, path: Column) -> list[Column]:
         before.rlike("[:=]").cast("double"),
         before.rlike("[\"']$").cast("double"),
         F.coalesce(F.lower(path).rlike(SAMPLE_PATHS), F.lit(False)).cast("double"),
+        before.startswith("://").cast("double"),
+        value.rlike(r"^\p{Lu}?(\p{Ll}*|\p{Lu}*)$").cast("double"),
     )
     return [column.alias(name) for column, name in zip(columns, FEATURES, strict=True)]
 
@@ -102,6 +127,9 @@ def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     hexadecimal = "sha2(concat('finding', id), 256)"
     mixed = f"translate(base64(unhex({hexadecimal})), '+/=', 'xYz')"
     digits = f"translate({hexadecimal}, 'abcdef', '123456')"
+    words = f"split('{EVERYDAY}', ' ')"
+    one, two, three, four = (f"{words}[cast(conv(substr({hexadecimal}, {k}, 4), 16, 10) as int) % size({words})]" for k in (1, 5, 9, 13))
+    sign = f"substr('!&$#*%?+', 1 + cast(conv(substr({hexadecimal}, 20, 1), 16, 10) as int) % 8, 1)"
     base32 = f"substr(translate(upper({mixed}), '0189', 'GTQK'), 1, 16)"
     secrets = [
         f"""concat('token = "', substr({hexadecimal}, 1, 40))""",
@@ -113,6 +141,12 @@ def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
         f"concat('secret=\\'', substr({mixed}, 1, 20 + id % 20))",
         f"concat('Bearer ', {mixed})",
         f"concat('use ghp_', substr({mixed}, 1, 36))",
+        f"concat('password=\"', {one}, id % 100, {sign})",
+        f"concat('pwd: ', initcap({one}), {sign}, id % 1000)",
+        f"concat('secret=', {one}, {two}, {three}, {four})",
+        f"concat('passwort = ', substr({mixed}, 1, 8 + id % 7))",
+        f"concat('://admin:', substr({mixed}, 1, 8 + id % 7))",
+        f"concat('://user:', {one}, {two}, id % 10)",
     ]
     others = [
         f"concat('number ', substr({digits}, 1, 16))",
@@ -124,6 +158,12 @@ def example_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
         "concat('see /news/202', id % 10, '/some-long-article-title-', id)",
         "concat('file user_profile_image_', id)",
         "concat('password=your_password_here_', id % 100)",
+        f"concat('password: ', {one})",
+        f"concat('key = ', {one})",
+        f"concat('secret: ', initcap({one}))",
+        f"concat('token: \"', {one})",
+        f"concat('key: ', {one}, '-', {two})",
+        "element_at(array('password=********', 'passwd: xxxxxxxx', 'token=${TOKEN}', 'secret: {{secret}}', 'key=config.key', 'auth: request.user'), cast(1 + id % 6 as int))",
     ]
     kinds = F.array(*(F.expr(kind) for pair in zip(secrets, others) for kind in pair))
     # Some stand in folders of samples, where they are no secrets.
