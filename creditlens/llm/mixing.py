@@ -132,7 +132,7 @@ def whole_copies(docs: DataFrame, group: str, limit: int = LIMIT) -> DataFrame:
     start = F.struct(
         F.lit(0.0).alias("over"), F.array().cast("array<struct<class:int,last:int>>").alias("lasts")
     )
-    lasts = classes.select(group, F.inline(F.aggregate("classes", start, share_out)["lasts"]))
+    lasts = materialize(classes.select(group, F.inline(F.aggregate("classes", start, share_out)["lasts"])), "lasts")
     more = (F.col("lot") <= F.coalesce("last", F.lit(-1))).cast("long")
     return docs.join(lasts, [group, "class"], "left").withColumn("copies", F.col("whole") + more).drop(
         "whole", "class", "lot", "last"
@@ -156,7 +156,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, limi
     sources = count_below(sources, "place").select("source", "tokens", weight.alias("weight"))
     sources = materialize(capped_targets(materialize(sources, "sources"), limit), "targets")
     rates = balanced_rates(sources.select("source", "tokens"), {"source": sources.select("source", "target")}, limit)
-    plan = sources.join(rates.select("source", "rate"), "source")
+    # Written, so that Spark knows how small it is and need not deal the documents out by source.
+    plan = materialize(sources.join(rates.select("source", "rate"), "source"), "plan")
     mixed = whole_copies(sizes.join(plan, "source"), "source", limit)
     return mixed.select(
         "doc_id", "size", F.col("tokens").alias("source_size"), "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
