@@ -13,15 +13,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 21
 """Text bytes that one step works on; a longer text is a slice of its own."""
 
+BATCH_ROWS = 500
+"""Texts that Spark hands to Python at a time, where a job asks for small batches."""
+
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 _PRIME = 0x9E3779B97F4A7C15
 
 
+def use_small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> None:
+    """Let the session hand at most ``rows`` rows to Python at a time; a smaller setting stays.
+
+    Spark's default of 10,000 texts takes several hundred MB outside the heap of each executor.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)
+
+
 @dataclass(frozen=True)
 class TextSlice:
     """Some consecutive rows of a batch: their text bytes and where each text begins."""
