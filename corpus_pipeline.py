@@ -15,22 +15,26 @@ from creditlens.llm.language_id import language_guesser
 from creditlens.llm.packing import pack_documents
 from creditlens.llm.secret_scan import example_findings, mask_secrets, secret_finder
 from creditlens.llm.shingle_join import keep_one_of_each_group
+from creditlens.llm.text_batches import use_small_batches
 from creditlens.session import materialize
 from creditlens.sources import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents in one of the languages that the labelled documents teach."""
+    use_small_batches(spark)
     return docs.where(language_guesser(docs)(docs["text"])["accepted"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    use_small_batches(spark)
     return keep_one_of_each_group(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, table_dir, "benchmark"))
 
 
@@ -41,6 +45,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """The pieces of the documents in training sequences."""
+    use_small_batches(spark)
     return pack_documents(docs)
 
 
