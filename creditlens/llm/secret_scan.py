@@ -22,6 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlens.session import materialize
 from creditlens.sources import read_table
 
 VALUE = "[A-Za-z0-9_+/-]{16,}"
@@ -198,10 +199,12 @@ def secret_finder(
     secret. A null or empty text has none, and a null path is one that says nothing. A
     value that occurs several times is listed each time.
     """
-    labelled = findings.where("found is not null and is_secret is not null")
+    labelled = findings.where("found is not null and is_secret is not null").select("found", "path", "is_secret")
+    labelled = materialize(labelled, "labelled")
     share = int(min(1.0, most / max(labelled.count(), 1)) * (1 << 30))
     chosen = labelled.where(F.pmod(F.xxhash64("found", "path"), F.lit(1 << 30)) < share)
     rows = chosen.select(F.col("is_secret").cast("double").alias("label"), *describe(F.col("found"), F.col("path")))
+    rows = materialize(rows, "findings")  # training reads them many times
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=1).fit(rows.select("label", "features"))
     roots = [tree.rootNode() for tree in forest._java_obj.trees()]
