@@ -70,9 +70,9 @@ def wrapped_date(text: Column | str) -> Column:
 def strict_number(text: Column) -> Column:
     """A number read from JSON text: trimmed, exponents allowed; null if not numeric.
 
-    A type suffix, as in ``1d`` or ``5f``, is no part of a number here.
+    A type suffix, as in ``1d`` or ``5f``, is no part of a number here, and ``0x1p3`` is none.
     """
-    return F.when(~text.rlike(r"[0-9.]\s*[dDfF]\s*$"), F.trim(text).try_cast("double"))
+    return F.when(~text.rlike(r"[0-9.]\s*[dDfF]\s*$|[xX]"), F.trim(text).try_cast("double"))
 
 
 def payload_has(payload: Column, key: str) -> Column:

@@ -15,6 +15,7 @@ from creditlens.functions import utc_day
 from creditlens.config import ACTION_NAMES
 from creditlens.functions import epoch_time, json_map, nan_to_null, payload_has, strict_number, trimmed_upper
 from creditlens.operators.features import drop_null_keys, is_action
+from creditlens.operators.slices import filled_forward, in_slices
 
 WALLET = "userWallet"
 
@@ -206,3 +207,34 @@ def daily_asset_prices(raw: DataFrame) -> DataFrame:
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
     )
+
+
+def last_known_prices(raw: DataFrame) -> DataFrame:
+    """Each record valued at its own price or, without one, at the asset's latest price up to then.
+
+    ``priced_at`` is the time of the record that the price comes from. Nothing is known of
+    records without an asset or a time; ``amount_usd`` is 0 without a price.
+    """
+    p = F.col("_payload")
+    records = raw.select("logId", "timestamp", json_map("actionData").alias("_payload")).select(
+        "logId",
+        "timestamp",
+        F.nullif(trimmed_upper(_text_or_null(p, "assetSymbol")), F.lit("")).alias("asset_symbol"),
+        _number_or_null(p, "assetPriceUSD").alias("price"),
+        F.coalesce(_number_or_null(p, "amount"), F.lit(0.0)).alias("amount"),
+    )
+    priced = (F.col("price") > 0) & ~F.isnan("price")
+    records = records.dropDuplicates(["logId"]).withColumn("source", F.when(priced, F.struct("price", "timestamp")))
+    # A price counts for all records of its time, so those with one come first.
+    records = records.withColumn("asks", F.col("source").isNull())
+    known = F.col("asset_symbol").isNotNull() & F.col("timestamp").isNotNull()
+    groups, order = ["asset_symbol"], ["timestamp", "asks", "logId"]
+    filled = filled_forward(in_slices(records.where(known), groups, order, "prices"), groups, order, "source")
+    every = filled.select(*records.columns).union(records.where(~known))
+    return every.select(
+        "logId",
+        "asset_symbol",
+        F.col("source.price").alias("price_usd"),
+        F.when(F.col("source").isNotNull(), epoch_time(F.col("source.timestamp"))).alias("priced_at"),
+        F.coalesce(F.col("amount") * F.col("source.price"), F.lit(0.0)).alias("amount_usd"),
+    )

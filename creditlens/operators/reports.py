@@ -152,11 +152,10 @@ def exact_median(df: DataFrame, value: str, group_cols: Sequence[str] = ()) -> D
     )
     sizes = counted.groupBy(*groups).agg(F.sum("_w").alias("_size"))
     ranked = count_below(counted, "_v", groups, weight="_w")
-    # One row per group: the sizes table is as small as the number of groups.
     keys = groups or ["_all"]
     if not groups:
         ranked, sizes = ranked.withColumn("_all", F.lit(0)), sizes.withColumn("_all", F.lit(0))
-    located = ranked.join(F.broadcast(sizes), keys)
+    located = ranked.join(sizes, keys)
     lo_rank = F.floor((F.col("_size") + 1) / 2)
     hi_rank = F.floor(F.col("_size") / 2) + 1
 
@@ -233,11 +232,11 @@ def count_below(
     local = sliced.withColumn("_local_below", F.coalesce(F.sum("_n").over(in_slice), F.lit(0)))
     totals = sliced.groupBy("_slice", *groups).agg(F.sum("_n").alias("_total"))
     before_slice = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per (slice, group): bounded by the number of slices times groups.
+    # One row per (slice, group). Spark broadcasts the table while it is small; groups can be many.
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before_slice), F.lit(0))).drop(
         "_total"
     )
-    below = local.join(F.broadcast(offsets), ["_slice", *groups]).select(
+    below = local.join(offsets, ["_slice", *groups]).select(
         *groups,
         F.col("_value").alias(value),
         (F.col("_offset") + F.col("_local_below")).cast("bigint").alias("below"),

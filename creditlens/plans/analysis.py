@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.config import DEFAULT_CARD
-from creditlens.operators import assets, cards, checks, reports, scoring
+from creditlens.functions import epoch_time
+from creditlens.operators import assets, behaviour, cards, checks, loans, reports, risk, scoring
 from creditlens.operators import features as feat
 from creditlens.operators.prepare import prepare
 from creditlens.plans.core import materialized_features, prepared_transactions
-from creditlens.session import materialize
+from creditlens.session import materialize, new_table_path, write_table
 from creditlens.sources import read_asset_reserves, read_export_lines, read_scorecards, read_wallet_transactions
 
 WALLET = "userWallet"
@@ -270,3 +271,73 @@ def wallet_segments(spark: SparkSession, table_dir: str) -> DataFrame:
     from creditlens.plans.core import scored_wallets
 
     return segment_profile(scored_wallets(spark, table_dir))
+
+
+# ---------------------------------------------------------------- risk and behaviour
+
+
+def later_liquidations(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+    """Each wallet scored at a cut-off but the last, and whether it is ``liquidated_later``, before the next one."""
+    scored = monthly_score_history(spark, table_dir, cutoffs[:-1])
+    at = epoch_time(F.col("timestamp"))
+    rows = read_wallet_transactions(spark, table_dir).where((F.col("action") == "liquidationcall") & F.col(WALLET).isNotNull())
+    cuts = F.array(*[F.lit(c) for c in cutoffs])
+    rows = rows.where((at >= F.lit(cutoffs[0])) & (at < F.lit(cutoffs[-1])))
+    fallen = rows.select(F.array_max(F.filter(cuts, lambda c: c <= at)).alias("cutoff"), WALLET).distinct()
+    joined = scored.join(fallen.withColumn("fell", F.lit(True)), ["cutoff", WALLET], "left")
+    outcomes = joined.select("cutoff", WALLET, "credit_score", F.coalesce("fell", F.lit(False)).alias("liquidated_later"))
+    return materialize(outcomes, "outcomes")
+
+
+def score_backtest(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+    """For each cut-off, how well the scores of that time foretell the liquidations of the following month."""
+    found = risk.separation(later_liquidations(spark, table_dir, cutoffs), "cutoff")
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in cutoffs[:-1]])).alias("cutoff"))
+    return every.join(found, "cutoff", "left").na.fill(0, ["wallets", "liquidated_later"])
+
+
+def liquidation_risk(spark: SparkSession, table_dir: str, curve_path: str | None = None) -> DataFrame:
+    """Every wallet's probability of liquidation within a month, by a curve fitted to past months.
+
+    The curve from score to risk is written to ``curve_path``, or to a new folder.
+    """
+    curve = risk.risk_curve(later_liquidations(spark, table_dir))
+    curve = write_table(curve, curve_path or new_table_path(spark, "risk_curve"))
+    scored = materialize(scoring.score(materialized_features(spark, table_dir), DEFAULT_CARD), "scored")
+    return risk.scored_risk(scored, curve)
+
+
+def loan_periods(spark: SparkSession, table_dir: str) -> DataFrame:
+    """When each wallet owed each asset, how much, and whether it was liquidated meanwhile."""
+    return loans.loan_periods(read_wallet_transactions(spark, table_dir))
+
+
+def bot_signals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How machine-like the timing of each wallet is."""
+    return behaviour.bot_signals(read_wallet_transactions(spark, table_dir))
+
+
+def wallet_retention(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many of each month's new wallets are still active in every later month."""
+    return behaviour.wallet_retention(read_wallet_transactions(spark, table_dir))
+
+
+def liquidation_survival(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long borrowers last before their first liquidation."""
+    return behaviour.liquidation_survival(read_wallet_transactions(spark, table_dir))
+
+
+def rolling_active_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated active wallets of 1, 7 and 30 days up to each date, from one written sketch for each date."""
+    daily = materialize(behaviour.daily_wallet_sketches(read_wallet_transactions(spark, table_dir)), "daily_wallets")
+    return behaviour.rolling_active_wallets(daily)
+
+
+def same_transaction_round_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Funds that a wallet takes and gives back within one transaction."""
+    return behaviour.same_transaction_round_trips(read_wallet_transactions(spark, table_dir))
+
+
+def last_known_prices(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every record valued at its own price or the asset's last known one."""
+    return assets.last_known_prices(read_wallet_transactions(spark, table_dir))
