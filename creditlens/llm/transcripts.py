@@ -149,8 +149,16 @@ def transcript_parser(model: SpeakerModel) -> Callable[[Column | str], Column]:
 
 
 def render_chat(turns: Column) -> Column:
-    """Turns in one canonical form: each begins with its role in ``<|...|>`` and ends with ``<|end|>``."""
-    parts = F.transform(turns, lambda turn: F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n")))
+    """Turns in one canonical form: each begins with its role in ``<|...|>`` and ends with ``<|end|>``.
+
+    ``<|`` within a text becomes ``<||``, so no text can begin or end a turn.
+    """
+
+    def render(turn: Column) -> Column:
+        text = F.replace(turn["text"], F.lit("<|"), F.lit("<||"))
+        return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), text, F.lit("<|end|>\n"))
+
+    parts = F.transform(turns, render)
     return F.array_join(parts, "")
 
 
