@@ -103,3 +103,18 @@ def test_dates_numbers_and_addresses_are_strict(spark):
     assert [row[0] for row in numbers.select(strict_number(numbers.text)).collect()] == [None, None, 1000, 7, None, None]
     wallet = spark.createDataFrame([("\t0xAB \n",)], "w string")
     assert wallet.select(canonical_wallet(wallet.w)).first()[0] == "0xab"
+
+
+def test_lines_that_are_almost_json(spark):
+    # Made up for the test: each of the first four looks like JSON but is not one object.
+    bad = ["{'a':1}", '{"a":"x\ty"}', '{"a":1},"end":0}', '{"a":1}],[{"b":2}', '{"a":1},{"b":2}', '[{"a":1}]']
+    good = ['{"_id":"x","a":1,"a":2}', ' {"_id":{"$oid":"x"}} ', "{}"]
+    lines = spark.createDataFrame([(k, "f", line) for k, line in enumerate(bad + good)], "line_no long, source_file string, line string")
+    assert sorted(row.line for row in line_errors(lines).collect()) == sorted(bad)
+    assert [row._id for row in scan_lines(lines).orderBy("line_no").collect()] == ['"x"', '{"$oid":"x"}', None]
+
+
+def test_hexadecimal_text_is_no_number(spark):
+    texts = {"0x1p3": None, "0X10": None, " 12e1 ": 120.0, "-.5": -0.5}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {row.text: row.n for row in frame.select("text", strict_number(frame.text).alias("n")).collect()} == texts
