@@ -152,6 +152,23 @@ DEFAULT_CARD = Scorecard(
     )
 )
 
+# The card that weighs stablecoin and other assets apart, over ``asset_exposure_features``.
+ASSET_EXPOSURE_CARD = Scorecard(
+    terms=(
+        Term("stable_deposit_usd", "benefit", 0.15),
+        Term("volatile_deposit_usd", "benefit", 0.10),
+        Term("repay_count", "benefit", 0.20),
+        Term("net_flow_usd", "benefit", 0.15),
+        Term("activity_duration_days", "benefit", 0.10),
+        Term("avg_daily_transactions", "benefit", 0.05),
+        Term("borrow_count", "penalty", 0.05),
+        Term("stable_ratio", "penalty", 0.04),
+        Term("volatile_ratio", "penalty", 0.06),
+        Term("liquidation_flag", "flag", 0.10),
+    ),
+    card_id="asset_exposure",
+)
+
 # Report columns shown next to a score in the top and bottom lists.
 INSIGHT_COLUMNS = (
     "userWallet",

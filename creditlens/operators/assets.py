@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions import utc_day
-
-from creditlens.config import ACTION_NAMES
-from creditlens.functions import epoch_time, json_map, nan_to_null, payload_has, strict_number, trimmed_upper
+from creditlens.config import ACTION_NAMES, RATIO_CAP
+from creditlens.functions import (
+    at_most,
+    epoch_time,
+    finite_or_zero,
+    guarded_ratio,
+    json_map,
+    nan_to_null,
+    net_flow,
+    payload_has,
+    strict_number,
+    trimmed_upper,
+    utc_day,
+)
 from creditlens.operators.features import drop_null_keys, is_action
 from creditlens.operators.slices import filled_forward, in_slices
 
@@ -92,6 +102,37 @@ def stable_flags(reserves: DataFrame) -> DataFrame:
     ).drop("_reserve_key")
 
 
+def asset_exposure_features(features: DataFrame, per_asset: DataFrame, reserves: DataFrame) -> DataFrame:
+    """The wallet features, with deposits and debts split into stablecoins and other listed assets.
+
+    Adds each class's deposits and its ratio of borrowed to repaid USD (guarded and capped
+    like ``borrow_to_repay_ratio``), and takes ``net_flow_usd`` from whole-token USD. A
+    wallet without listed assets has 0 in all of them. ``per_asset`` is ``wallet_asset_usd`` output.
+    """
+    flows = ("deposit", "borrow", "repay", "redeem")
+    classes = {"stable": F.col("stable"), "volatile": ~F.col("stable")}
+    names = {f"_{kind}_{flow}": F.sum(F.when(of, F.col(f"{flow}_usd"))) for kind, of in classes.items() for flow in flows}
+    totals = per_asset.join(stable_flags(reserves), "asset_symbol").groupBy(WALLET).agg(
+        *[total.alias(name) for name, total in names.items()]
+    )
+    wallets = features.join(totals, WALLET, "left").fillna(0.0, subset=list(names))
+
+    def ratio(kind: str) -> Column:
+        owed = guarded_ratio(F.col(f"_{kind}_borrow"), F.col(f"_{kind}_repay"))
+        return at_most(finite_or_zero(owed), RATIO_CAP)
+
+    both = {flow: F.col(f"_stable_{flow}") + F.col(f"_volatile_{flow}") for flow in ("deposit", "redeem")}
+    return wallets.withColumns(
+        {
+            "stable_deposit_usd": F.col("_stable_deposit"),
+            "volatile_deposit_usd": F.col("_volatile_deposit"),
+            "stable_ratio": ratio("stable"),
+            "volatile_ratio": ratio("volatile"),
+            "net_flow_usd": net_flow(both["deposit"], both["redeem"]),
+        }
+    ).drop(*names)
+
+
 def wallet_stable_exposure(per_asset: DataFrame, reserves: DataFrame) -> DataFrame:
     """Per wallet: deposit and borrow USD in stablecoins and in other listed
     assets, and the stablecoin share of borrowing (null without borrowing).

@@ -166,21 +166,11 @@ def aggregate_wallets(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-# Columns of a wallet partial: everything of the aggregate except the distinct
-# hash count, which is not additive and is kept as (wallet, txHash) pairs.
-PARTIAL_COLUMNS = (
-    "first_transaction_date",
-    "last_transaction_date",
-    *COUNT_COLUMNS,
-    *USD_COLUMNS,
-)
-
-
-def wallet_partials(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Additive per-wallet aggregates of a slice of the log (no distinct count).
+def wallet_partials(tx: DataFrame, by: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
+    """Additive per-wallet aggregates of a slice of the log (no distinct count), and those of ``also``.
 
     Partials of disjoint slices combine with ``combine_partials`` into the
-    partials of their union; this is what incremental and per-period jobs use.
+    partials of their union; this is what streaming and per-period jobs use.
     """
     return (
         drop_null_keys(tx)
@@ -190,6 +180,7 @@ def wallet_partials(tx: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("timestamp").alias("last_transaction_date"),
             *_count_exprs(),
             *_usd_exprs(),
+            *also,
         )
     )
 

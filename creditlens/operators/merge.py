@@ -2,26 +2,21 @@
 
 * ``merge_transactions``: upsert typed records into a transaction table keyed
   by ``logId`` (the later ``updatedAt`` wins; ties keep the existing row).
-* ``merge_wallet_features``: fold a batch of typed records into a wallet
-  feature table, given the (wallet, txHash) pairs already counted, so the
-  result equals the feature table of the union of all records.
-* ``merge_daily_totals``: the same for per-day, per-action totals.
-
-All merges are joins on the table key and aggregations of the batch; the
-batch is pre-aggregated per key before it meets the existing table.
+* ``upsert_wallet_features``: renew the rows of a wallet feature table whose
+  wallets have new records, so that it equals the feature table of all records.
+* ``records_to_add``: leaves out records that an earlier batch brought, so that
+  a batch can be applied again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.functions import utc_day
-
-from creditlens.config import COUNT_COLUMNS, PREPARED_COLUMNS, USD_COLUMNS
-from creditlens.operators.features import derive_features, drop_null_keys, wallet_partials
+from creditlens.config import PREPARED_COLUMNS
+from creditlens.operators.features import drop_null_keys, wallet_features
 
 WALLET = "userWallet"
 
@@ -63,83 +58,20 @@ def merge_transactions(existing: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def _add(a: Column, b: Column, zero) -> Column:
-    return F.coalesce(a, F.lit(zero)) + F.coalesce(b, F.lit(zero))
+def records_to_add(batch: DataFrame, applied: DataFrame, record_key: Sequence[str]) -> DataFrame:
+    """The records of ``batch`` whose ``record_key`` (nulls are equal) is not in ``applied``."""
+    same = [F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}")) for c in record_key]
+    return batch.alias("b").join(applied.select(*record_key).distinct().alias("a"), same, "left_anti")
 
 
-def merge_wallet_features(
-    features: DataFrame | None, batch_tx: DataFrame, new_pair_counts: DataFrame
-) -> DataFrame:
-    """Features of (records behind ``features``) + ``batch_tx``.
+def upsert_wallet_features(features: DataFrame, earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """The feature table after the records ``added`` follow the records ``earlier``.
 
-    ``new_pair_counts`` holds, per wallet, the number of the batch's
-    (wallet, txHash) pairs not seen before (``_new_hashes``). Wallets absent
-    from the batch keep their row; touched and new wallets are re-derived.
+    ``features`` is the table of ``earlier``, or one that already holds some of the new
+    records: wallets with new records are derived from all of their records, never added
+    to. So an upsert that stopped half-way can be repeated. Other wallets keep their rows.
     """
-    parts = wallet_partials(batch_tx).join(new_pair_counts, WALLET, "full_outer")
-    if features is None:
-        base = parts.withColumn("total_transactions", F.coalesce(F.col("_new_hashes"), F.lit(0)))
-        return derive_features(base.drop("_new_hashes"))
-    e = features.alias("e")
-    joined = e.join(parts.alias("b"), WALLET, "full_outer")
-    base = joined.select(
-        WALLET,
-        _add(F.col("e.total_transactions"), F.col("b._new_hashes"), 0).alias("total_transactions"),
-        F.least(F.col("e.first_transaction_date"), F.col("b.first_transaction_date")).alias("first_transaction_date"),
-        F.greatest(F.col("e.last_transaction_date"), F.col("b.last_transaction_date")).alias("last_transaction_date"),
-        *[_add(F.col(f"e.{c}"), F.col(f"b.{c}"), 0).alias(c) for c in COUNT_COLUMNS],
-        *[_add(F.col(f"e.{u}"), F.col(f"b.{u}"), 0.0).alias(u) for u in USD_COLUMNS],
-    )
-    return derive_features(base)
-
-
-def wallet_hash_pairs(batch_tx: DataFrame) -> DataFrame:
-    """Distinct (userWallet, txHash) pairs of a batch, both non-null."""
-    return drop_null_keys(batch_tx, (WALLET, "txHash")).select(WALLET, "txHash").distinct()
-
-
-DAY_KEYS = ("day", "action")
-
-
-def daily_rows(tx: DataFrame) -> DataFrame:
-    """Typed rows with a UTC event ``day``; rows without time or action are left out."""
-    return tx.where(F.col("timestamp").isNotNull() & F.col("action").isNotNull()).withColumn(
-        "day", utc_day(F.col("timestamp"))
-    )
-
-
-def daily_partials(tx: DataFrame) -> DataFrame:
-    """Rows and NaN-skipping USD sum per day and action of a batch."""
-    return daily_rows(tx).groupBy(*DAY_KEYS).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.when(~F.isnan("amountUSD"), F.col("amountUSD"))).alias("usd_total"),
-    )
-
-
-def daily_wallet_pairs(tx: DataFrame) -> DataFrame:
-    """Distinct (day, action, userWallet) triples with a non-null wallet."""
-    return daily_rows(tx).where(F.col(WALLET).isNotNull()).select(*DAY_KEYS, WALLET).distinct()
-
-
-def merge_daily_totals(totals: DataFrame | None, batch_tx: DataFrame, new_pair_counts: DataFrame) -> DataFrame:
-    """Daily totals of (records behind ``totals``) + ``batch_tx``.
-
-    ``new_pair_counts`` holds per day and action the number of wallets
-    (``_new_hashes``) the batch adds. Late rows update their own event day.
-    """
-    parts = daily_partials(batch_tx).join(new_pair_counts, list(DAY_KEYS), "full_outer")
-    if totals is None:
-        joined = parts.select(
-            *DAY_KEYS,
-            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.col("_new_hashes"), F.lit(0)).cast("bigint").alias("wallets"),
-            F.coalesce(F.col("usd_total"), F.lit(0.0)).alias("usd_total"),
-        )
-        return joined
-    joined = totals.alias("e").join(parts.alias("b"), list(DAY_KEYS), "full_outer")
-    return joined.select(
-        *DAY_KEYS,
-        _add(F.col("e.rows"), F.col("b.rows"), 0).cast("bigint").alias("rows"),
-        _add(F.col("e.wallets"), F.col("b._new_hashes"), 0).cast("bigint").alias("wallets"),
-        _add(F.col("e.usd_total"), F.col("b.usd_total"), 0.0).alias("usd_total"),
-    )
+    columns = [WALLET, "txHash", "timestamp", "action", "amountUSD"]
+    touched = drop_null_keys(added).select(WALLET).distinct()
+    records = earlier.select(*columns).join(touched, WALLET, "left_semi").unionByName(added.select(*columns))
+    return features.join(touched, WALLET, "left_anti").unionByName(wallet_features(records))

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.config import DEFAULT_CARD
+from creditlens.config import ASSET_EXPOSURE_CARD, DEFAULT_CARD
 from creditlens.functions import epoch_time
 from creditlens.operators import assets, behaviour, cards, checks, loans, reports, risk, scoring
 from creditlens.operators import features as feat
@@ -131,6 +131,16 @@ def wallet_stable_exposure(spark: SparkSession, table_dir: str) -> DataFrame:
     return assets.wallet_stable_exposure(per_asset, reserves)
 
 
+def asset_exposure_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Wallet scores that weigh stablecoin and other deposits and debts apart, in whole-token USD."""
+    tx, reserves = prepared_transactions(spark, table_dir), read_asset_reserves(spark, table_dir)
+    per_asset = assets.wallet_asset_usd(tx, reserves)
+    features = assets.asset_exposure_features(feat.wallet_features(tx), per_asset, reserves)
+    scored = scoring.score(materialize(features, "asset_exposure"), ASSET_EXPOSURE_CARD)
+    exposure = ("stable_deposit_usd", "volatile_deposit_usd", "stable_ratio", "volatile_ratio")
+    return scored.select(WALLET, *exposure, "credit_score")
+
+
 def asset_action_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows, amount and USD per exported symbol and recognised action."""
     return assets.asset_action_totals(prepared_transactions(spark, table_dir))

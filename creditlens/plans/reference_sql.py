@@ -723,6 +723,64 @@ ORACLE_SQL["wallet_stable_exposure"] = f"""
         THEN stable_borrow_usd / (stable_borrow_usd + volatile_borrow_usd) END AS stable_borrow_share
     FROM x
 """
+
+
+def _scaled(feature: str, weight: float, penalty: bool = False) -> str:
+    """A weighted feature, scaled to 0..1 by its bounds over all wallets."""
+    lo, hi = f"min({feature}) OVER ()", f"max({feature}) OVER ()"
+    part = f"CASE WHEN {hi} > 0 AND {hi} > {lo} THEN CAST({feature} - {lo} AS DOUBLE) / ({hi} - {lo}) ELSE 0.0 END"
+    return f"{weight} * ({'1.0 - ' if penalty else ''}{part})"
+
+
+def _capped_ratio(kind: str) -> str:
+    return f"""least(CASE WHEN {kind}_repay > 0 THEN {kind}_borrow / {kind}_repay
+        WHEN {kind}_borrow > 0 THEN 1.0 ELSE 0.0 END, 10.0) AS {kind}_ratio"""
+
+
+_BY_CLASS = ", ".join(
+    f"coalesce(sum({flow}_usd) FILTER (WHERE {'' if kind == 'stable' else 'NOT '}f.stable), 0.0) AS {kind}_{flow}"
+    for kind in ("stable", "volatile")
+    for flow in ("deposit", "borrow", "repay", "redeem")
+)
+_EXPOSURE_TERMS = " + ".join(
+    [
+        _scaled("stable_deposit_usd", 0.15),
+        _scaled("volatile_deposit_usd", 0.10),
+        _scaled("repay_count", 0.20),
+        _scaled("net_flow", 0.15),
+        _scaled("activity_duration_days", 0.10),
+        _scaled("avg_daily_transactions", 0.05),
+        _scaled("borrow_count", 0.05, penalty=True),
+        _scaled("stable_ratio", 0.04, penalty=True),
+        _scaled("volatile_ratio", 0.06, penalty=True),
+        "0.10 * (1.0 - liquidation_flag)",
+    ]
+)
+# Every wallet, with its whole-token totals in stablecoins and in other listed assets.
+ORACLE_SQL["asset_exposure_scores"] = f"""
+    WITH a AS ({ORACLE_SQL["wallet_asset_usd"]}),
+    w AS ({ORACLE_SQL["wallet_feature_table"]}),
+    f AS (
+        SELECT min(asset_symbol) AS asset_symbol, coalesce(bool_or(stable), false) AS stable
+        FROM asset_reserves GROUP BY upper(trim(asset_symbol))
+    ),
+    sums AS (
+        SELECT w.userWallet, {_BY_CLASS}
+        FROM w LEFT JOIN a ON a.userWallet = w.userWallet LEFT JOIN f USING (asset_symbol) GROUP BY w.userWallet
+    ),
+    x AS (
+        SELECT w.*, stable_deposit AS stable_deposit_usd, volatile_deposit AS volatile_deposit_usd,
+            stable_deposit + volatile_deposit - stable_redeem - volatile_redeem AS net_flow,
+            {_capped_ratio("stable")}, {_capped_ratio("volatile")}
+        FROM w JOIN sums USING (userWallet)
+    ),
+    raw AS (SELECT *, {_EXPOSURE_TERMS} AS raw_score FROM x)
+    SELECT userWallet, stable_deposit_usd, volatile_deposit_usd, stable_ratio, volatile_ratio,
+        CASE WHEN max(raw_score) OVER () = min(raw_score) OVER () THEN 500.0
+            ELSE (raw_score - min(raw_score) OVER ()) / (max(raw_score) OVER () - min(raw_score) OVER ()) * 1000.0
+        END AS credit_score
+    FROM raw
+"""
 # Jobs that return the same table as another job.
 ORACLE_SQL["wallet_features"] = ORACLE_SQL["wallet_feature_table"]
 ORACLE_SQL["credit_score"] = ORACLE_SQL["scored_wallets"]

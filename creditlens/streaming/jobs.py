@@ -1,47 +1,50 @@
 """Streaming jobs over the transaction log.
 
-The log is read with Spark's file stream source, in file arrival order, a few
-files per micro-batch. Each micro-batch is folded into an ``IncrementalTable``
-inside ``foreachBatch`` under version = batch id:
-
-* no watermark and no lateness cut-off: a row that arrives 40 days after its
-  event time still updates its wallet or its event day;
-* exactly-once across restarts: the stream checkpoint records which files each
-  batch read, and a replayed batch id finds its version already committed (or
-  commits an identical one), so no row is lost or counted twice;
-* distinct counts stay exact: the stream carries a second branch of
-  first-seen (key, value) pairs from Spark's streaming ``dropDuplicates``,
-  whose state lives in the query checkpoint, so a micro-batch only counts its
-  own new pairs and never re-reads earlier ones.
-
-The de-duplication state grows with the distinct pairs (there is no watermark,
-since no row may be dropped for lateness); on a cluster, use the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk.
-
-Jobs run with ``availableNow`` (process everything present, then stop), which
-is also how a scheduled incremental job runs; pass ``trigger`` to run
-continuously.
+The log is read with Spark's file stream source, in file arrival order. All running
+totals live in the state of the streaming query, under its checkpoint:
+
+* there is no watermark: a row that arrives 40 days after its event time still updates
+  its wallet or its event day;
+* distinct counts are exact: a second branch of the stream holds each (key, value) pair
+  when it is first seen (``dropDuplicates``), and the totals count these;
+* a restart resumes from the checkpoint, so no row is lost or counted twice.
+
+Each micro-batch appends the rows that it changed to a Parquet table, with the number of
+the batch. The current table is the last row of each key. A batch that is repeated after
+a stop appends equal rows once more, which changes nothing.
+
+The state grows with the distinct pairs, since no row may be dropped for lateness. On a
+cluster, use the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``),
+which keeps it on disk.
+
+Jobs process all files present and then stop, which is also how a scheduled job runs;
+pass ``trigger`` to run continuously.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from creditlens.config import DEFAULT_CARD, FEATURE_COLUMNS
-from creditlens.operators import merge, scoring
+from creditlens.functions import nan_to_null, utc_day
+from creditlens.operators import features as feat
+from creditlens.operators import scoring
 from creditlens.operators.prepare import prepare
-from creditlens.plans.ingest import wallet_feature_store
-from creditlens.plans.state import IncrementalTable, SnapshotTable
-from creditlens.session import new_table_path
+from creditlens.session import materialize, new_table_path
 
 WALLET = "userWallet"
 LOG_TABLE = "wallet_transactions"
+FILES_PER_BATCH = 1000
+FEATURE_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in FEATURE_COLUMNS)
+DAILY_SCHEMA = "day date, action string, rows bigint, wallets bigint, usd_total double"
 
 
-def read_log_stream(spark: SparkSession, table_dir: str, files_per_batch: int = 1, path: str | None = None) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, table_dir: str, files_per_batch: int = FILES_PER_BATCH, path: str | None = None
+) -> DataFrame:
     """The raw transaction log as a stream of Parquet files (schema taken from the table)."""
     source = (path or f"{table_dir.rstrip('/')}/{LOG_TABLE}.parquet").rstrip("/")
     table = spark.read.parquet(source)
@@ -54,44 +57,55 @@ def read_log_stream(spark: SparkSession, table_dir: str, files_per_batch: int =
     return reader.parquet(source)
 
 
-_BRANCH = "_branch"
+def with_first_seen(rows: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """The rows, and each non-null combination of ``pair`` once more when it is first seen.
 
+    ``first_seen`` is true for the latter, whose other columns are null, and null for the rows.
+    """
+    pairs = feat.drop_null_keys(rows, pair).select(*pair).dropDuplicates(list(pair))
+    return rows.withColumn("first_seen", F.lit(None).cast("boolean")).unionByName(
+        pairs.withColumn("first_seen", F.lit(True)), allowMissingColumns=True
+    )
 
-def with_first_seen(rows: DataFrame, pair_cols: list[str]) -> DataFrame:
-    """The rows plus, as a second branch, each (pair_cols) combination the first time
-    it appears in the stream (non-null values only)."""
-    cond = None
-    for c in pair_cols:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    pairs = rows.where(cond).select(*pair_cols).dropDuplicates(pair_cols).withColumn(_BRANCH, F.lit("pair"))
-    return rows.withColumn(_BRANCH, F.lit("row")).unionByName(pairs, allowMissingColumns=True)
 
+def latest_rows(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row of each ``key`` that the last ``batch`` wrote."""
+    values = [c for c in table.columns if c not in (*key, "batch")]
+    return table.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("row")).select(*key, "row.*")
 
-def split_branches(batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows, new pair counts per key) of a micro-batch built by ``with_first_seen``."""
-    rows = batch.where(F.col(_BRANCH) == "row").drop(_BRANCH)
-    counts = batch.where(F.col(_BRANCH) == "pair").groupBy(*key).agg(F.count("*").alias("_new_hashes"))
-    return rows, counts
 
+def keep_table(
+    totals: DataFrame,
+    finish: Callable[[DataFrame], DataFrame],
+    root: str,
+    schema: str,
+    key: Sequence[str],
+    mode: str = "update",
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Run the stream of ``totals`` and return the current table of ``finish(totals)``.
+
+    With ``mode`` "update", ``finish`` gets the totals that a micro-batch changed, with
+    "complete" all of them. ``root`` holds the checkpoint and the table.
+    """
+    spark, path = totals.sparkSession, f"{root}/table"
+    spark.createDataFrame([], f"{schema}, batch bigint").write.mode("ignore").parquet(path)
 
-def _run(stream: DataFrame, on_batch, checkpoint: str, trigger: dict | None) -> None:
-    def evaluated_once(batch: DataFrame, batch_id: int) -> None:
-        # The rows and the first-seen pairs are read separately, from one evaluation.
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            on_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
+    def append(changed: DataFrame, batch: int) -> None:
+        finish(changed).withColumn("batch", F.lit(batch).cast("bigint")).write.mode("append").parquet(path)
 
-    writer = stream.writeStream.foreachBatch(evaluated_once).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    if (trigger or {"availableNow": True}).get("availableNow"):
+    trigger = trigger or {"availableNow": True}
+    writer = totals.writeStream.outputMode(mode).foreachBatch(append).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{root}/checkpoint").start()
+    if trigger.get("availableNow"):
         query.awaitTermination()
+    return latest_rows(spark.read.parquet(path), key)
 
 
-def _feature_schema() -> T.StructType:
-    return T.StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in FEATURE_COLUMNS))
+def wallet_totals(log: DataFrame) -> DataFrame:
+    """Running totals of each wallet, from the raw log as a stream."""
+    rows = with_first_seen(prepare(log), (WALLET, "txHash"))
+    return feat.wallet_partials(rows, also=(F.count("first_seen").alias("total_transactions"),))
 
 
 def wallet_features_stream(
@@ -99,25 +113,17 @@ def wallet_features_stream(
     table_dir: str,
     root: str | None = None,
     source: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Keep the wallet feature table current from the log read as a stream.
 
-    ``root`` holds the checkpoint and the feature store; re-running with the
-    same ``root`` resumes from saved progress. Returns the current table.
+    ``root`` holds the checkpoint and the table; re-running with the same ``root``
+    resumes from saved progress. Returns the current table.
     """
     root = (root or new_table_path(spark, "wallet_features_stream")).rstrip("/")
-    store = wallet_feature_store(spark, f"{root}/features")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, counts = split_branches(batch, [WALLET])
-        store.apply_counted(rows, counts, version=batch_id)
-
-    stream = with_first_seen(prepare(read_log_stream(spark, table_dir, files_per_batch, source)), [WALLET, "txHash"])
-    _run(stream, on_batch, f"{root}/checkpoint", trigger)
-    state = store.state()
-    return state if state is not None else spark.createDataFrame([], _feature_schema())
+    totals = wallet_totals(read_log_stream(spark, table_dir, files_per_batch, source))
+    return keep_table(totals, feat.derive_features, root, FEATURE_SCHEMA, (WALLET,), trigger=trigger)
 
 
 def streaming_scores(
@@ -125,29 +131,19 @@ def streaming_scores(
     table_dir: str,
     root: str | None = None,
     source: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger: dict | None = None,
 ) -> DataFrame:
-    """Keep population-relative scores current: each micro-batch updates the
-    feature table, rescores the whole population and replaces the score table."""
+    """Keep population-relative scores current: each micro-batch scores all wallets anew."""
     root = (root or new_table_path(spark, "streaming_scores")).rstrip("/")
-    store = wallet_feature_store(spark, f"{root}/features")
-    scores = SnapshotTable(spark, f"{root}/scores")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, counts = split_branches(batch, [WALLET])
-        features = store.apply_counted(rows, counts, version=batch_id)
-        scores.replace(scoring.score(features, DEFAULT_CARD).select(WALLET, "credit_score"), batch_id)
-
-    stream = with_first_seen(prepare(read_log_stream(spark, table_dir, files_per_batch, source)), [WALLET, "txHash"])
-    _run(stream, on_batch, f"{root}/checkpoint", trigger)
-    latest = scores.latest()
-    return latest if latest is not None else spark.createDataFrame([], "userWallet string, credit_score double")
+    totals = wallet_totals(read_log_stream(spark, table_dir, files_per_batch, source))
 
+    def scores(population: DataFrame) -> DataFrame:
+        features = materialize(feat.derive_features(population), "streamed_features")
+        return scoring.score_table(scoring.score(features, DEFAULT_CARD))
 
-def daily_totals_store(spark: SparkSession, root: str) -> IncrementalTable:
-    """Per-day, per-action totals kept current under ``root``."""
-    return IncrementalTable(spark, root, list(merge.DAY_KEYS), merge.daily_wallet_pairs, merge.merge_daily_totals)
+    schema = "userWallet string, credit_score double"
+    return keep_table(totals, scores, root, schema, (WALLET,), mode="complete", trigger=trigger)
 
 
 def daily_action_totals_stream(
@@ -155,21 +151,16 @@ def daily_action_totals_stream(
     table_dir: str,
     root: str | None = None,
     source: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
     trigger: dict | None = None,
 ) -> DataFrame:
     """Keep per-day, per-action totals current; late rows update their event day."""
     root = (root or new_table_path(spark, "daily_action_totals_stream")).rstrip("/")
-    store = daily_totals_store(spark, f"{root}/totals")
-    keys = list(merge.DAY_KEYS)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, counts = split_branches(batch, keys)
-        store.apply_counted(rows, counts, version=batch_id)
-
-    days = merge.daily_rows(prepare(read_log_stream(spark, table_dir, files_per_batch, source)))
-    _run(with_first_seen(days, [*keys, WALLET]), on_batch, f"{root}/checkpoint", trigger)
-    state = store.state()
-    if state is None:
-        return spark.createDataFrame([], "day date, action string, rows bigint, wallets bigint, usd_total double")
-    return state.select("day", "action", "rows", "wallets", "usd_total")
+    log = prepare(read_log_stream(spark, table_dir, files_per_batch, source))
+    days = feat.drop_null_keys(log.withColumn("day", utc_day(F.col("timestamp"))), ("day", "action"))
+    totals = with_first_seen(days, ("day", "action", WALLET)).groupBy("day", "action").agg(
+        F.count_if(F.col("first_seen").isNull()).alias("rows"),
+        F.count("first_seen").alias("wallets"),
+        F.coalesce(F.sum(nan_to_null(F.col("amountUSD"))), F.lit(0.0)).alias("usd_total"),
+    )
+    return keep_table(totals, lambda changed: changed, root, DAILY_SCHEMA, ("day", "action"), trigger=trigger)

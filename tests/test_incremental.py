@@ -6,15 +6,16 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from creditlens.operators import features as feat
-from creditlens.operators import merge
+from creditlens.operators import merge, scoring
 from creditlens.operators.prepare import prepare
 from creditlens.plans import ingest
 from creditlens.plans.analysis import features_at_cutoffs, MONTH_STARTS
 from creditlens.sources import read_export_lines, read_wallet_transactions
-from creditlens.streaming import daily_action_totals_stream, wallet_features_stream
+from creditlens.streaming import daily_action_totals_stream, streaming_scores, wallet_features_stream
 from creditlens.operators.checks import daily_action_totals
 
 KEY_COLS = ("total_transactions", "deposit_count", "borrow_count", "repay_count", "redeem_count",
@@ -49,36 +50,31 @@ def _split_log(spark, table_dir, folder, parts=4):
     return raw
 
 
-def test_feature_upsert_equals_union_and_is_idempotent(spark, odd_dir, scratch):
-    tx = prepare(read_wallet_transactions(spark, odd_dir))
-    lines = read_export_lines(spark, odd_dir)
-    batch = ingest.typed_batch(lines, keep=("source_file", "line_no"))
-    store = ingest.wallet_feature_store(spark, f"{scratch}/store")
-    store.apply(tx, version=0)
-    once = store.apply(batch, version=1, record_keys=("source_file", "line_no"))
-    twice = store.apply(batch, version=2, record_keys=("source_file", "line_no"))
-    union = tx.unionByName(batch.drop("source_file", "line_no"))
-    want = feat.wallet_features(union)
+def test_feature_upsert_equals_union_and_is_idempotent(spark, odd_dir):
+    log = prepare(read_wallet_transactions(spark, odd_dir))
+    key = ("source_file", "line_no")
+    batch = ingest.typed_batch(read_export_lines(spark, odd_dir), keep=key).cache()
+    first = batch.where("line_no % 2 = 0")
+    want = feat.wallet_features(log.unionByName(batch.drop(*key)))
+    half = merge.upsert_wallet_features(feat.wallet_features(log), log, first)
+    # The second batch brings the records of the first once more.
+    rest = merge.records_to_add(batch, first, key)
+    assert rest.count() == batch.count() - first.count() > 0
+    earlier = log.unionByName(first.drop(*key))
+    once = merge.upsert_wallet_features(half, earlier, rest).cache()
     assert_same_features(once, want)
-    assert_same_features(twice, want)
-
-
-def test_compacted_store_equals_union_and_is_idempotent(spark, odd_dir, scratch):
-    tx = prepare(read_wallet_transactions(spark, odd_dir))
-    batch = ingest.typed_batch(read_export_lines(spark, odd_dir), keep=("source_file", "line_no"))
-    root = f"{scratch}/compacting-store"
-    store = ingest.wallet_feature_store(spark, root, compact_every=2)
-    part = F.pmod(F.xxhash64("logId"), F.lit(3))
-    for i in range(3):
-        store.apply(tx.where(part == i), version=i)
-    once = store.apply(batch, version=3, record_keys=("source_file", "line_no"))
-    again = store.apply(batch, version=4, record_keys=("source_file", "line_no"))
-    folders = [r.folder.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{root}/_commits").collect()]
-    # Versions 1 and 3 fold the chain; version 4 reads only version 3's folded parts.
-    assert sorted(f[:13] for f in folders if f.startswith("c")) == ["c000000000001", "c000000000003"]
-    want = feat.wallet_features(tx.unionByName(batch.drop("source_file", "line_no")))
-    assert_same_features(once, want)
-    assert_same_features(again, want)
+    # Repeated as after a stop, with the records not yet noted as applied.
+    assert_same_features(merge.upsert_wallet_features(once, earlier, rest), want)
+    nothing = merge.records_to_add(batch, batch, key)
+    assert_same_features(merge.upsert_wallet_features(once, earlier.unionByName(rest.drop(*key)), nothing), want)
+
+
+def test_records_without_a_place_are_applied_once(spark):
+    schema = "source_file string, line_no long, userWallet string"
+    batch = spark.createDataFrame([("a", 1, "w"), (None, 1, "w"), (None, None, "w"), ("a", 2, "w")], schema)
+    assert merge.records_to_add(batch, batch, ("source_file", "line_no")).count() == 0
+    assert merge.records_to_add(batch, batch.where("line_no = 1"), ("source_file", "line_no")).count() == 2
+    assert merge.records_to_add(batch, batch.limit(0), ("source_file", "line_no")).count() == 4
 
 
 def test_transaction_merge_rules(spark):
@@ -109,30 +105,47 @@ def test_transaction_merge_rules(spark):
     assert again == got
 
 
-def test_wallet_features_stream_resumes(spark, odd_dir, scratch):
-    src = f"{scratch}/log"
-    raw = _split_log(spark, odd_dir, src, parts=4)
-    root = f"{scratch}/stream"
-    # First run sees only part of the log; the second run resumes with the rest.
+def _assert_same_scores(got, want):
+    scores = [{r.userWallet: r.credit_score for r in df.collect()} for df in (got, want)]
+    assert scores[0].keys() == scores[1].keys()
+    assert all(math.isclose(scores[0][w], scores[1][w], rel_tol=1e-9, abs_tol=1e-6) for w in scores[0])
+
+
+def _assert_same_days(got, want):
+    days = [{(r.day, r.action): r for r in df.collect()} for df in (got, want)]
+    assert days[0].keys() == days[1].keys()
+    for key, row in days[0].items():
+        assert (row.rows, row.wallets) == (days[1][key].rows, days[1][key].wallets)
+        assert math.isclose(row.usd_total, days[1][key].usd_total, rel_tol=1e-9, abs_tol=1e-6)
+
+
+STREAMS = {
+    "features": (wallet_features_stream, feat.wallet_features, assert_same_features),
+    "scores": (streaming_scores, lambda tx: scoring.score(feat.wallet_features(tx)), _assert_same_scores),
+    "days": (daily_action_totals_stream, daily_action_totals, _assert_same_days),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_resumes_and_equals_the_batch_job(spark, odd_dir, scratch, name):
+    stream, batch_job, assert_same = STREAMS[name]
+    src, root = f"{scratch}/log", f"{scratch}/stream"
+    tx = prepare(_split_log(spark, odd_dir, src, parts=4))
+    run = lambda: stream(spark, odd_dir, root=root, source=src, files_per_batch=2)
+    # The first run sees only part of the log; the second resumes with the rest.
     os.rename(f"{src}/part-003.parquet", f"{scratch}/held.parquet")
-    wallet_features_stream(spark, odd_dir, root=root, source=src)
+    run()
     os.rename(f"{scratch}/held.parquet", f"{src}/part-003.parquet")
-    got = wallet_features_stream(spark, odd_dir, root=root, source=src)
-    want = feat.wallet_features(prepare(raw))
-    assert_same_features(got, want)
+    want = batch_job(tx).cache()
+    assert_same(run(), want)
     # A third run with nothing new changes nothing.
-    assert_same_features(wallet_features_stream(spark, odd_dir, root=root, source=src), want)
-
-
-def test_daily_totals_stream_equals_batch(spark, odd_dir, scratch):
-    src = f"{scratch}/log"
-    raw = _split_log(spark, odd_dir, src, parts=3)
-    got = {(r.day, r.action): r for r in daily_action_totals_stream(spark, odd_dir, root=f"{scratch}/s", source=src).collect()}
-    want = {(r.day, r.action): r for r in daily_action_totals(prepare(raw)).collect()}
-    assert set(got) == set(want)
-    for k, r in got.items():
-        assert (r.rows, r.wallets) == (want[k].rows, want[k].wallets)
-        assert math.isclose(r.usd_total, want[k].usd_total, rel_tol=1e-9, abs_tol=1e-6)
+    assert_same(run(), want)
+    # Nor does a batch that was written, but not yet noted as done when the run stopped.
+    noted = f"{root}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(noted) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{noted}/{name}")
+    assert_same(run(), want)
 
 
 def test_features_at_cutoffs_equal_filtered_features(spark, odd_dir):
