@@ -301,9 +301,12 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """
     known = docs.where("doc_id is not null")
     groups = materialize(link_documents(known), "groups")
-    first = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = known.join(first.select("doc_id"), "doc_id", "left_semi")
-    if not first.where("rows > 1").isEmpty():
+    ids = groups.groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("first"))
+    ids = materialize(ids, "ids_of_groups")
+    # Fewer documents go than stay. They are written, so that Spark knows how few before it decides whether to shuffle the texts.
+    gone = materialize(ids.where("first = 0").select("doc_id"), "gone")
+    kept = known.join(gone, "doc_id", "left_anti")
+    if not ids.where("first > 1").isEmpty():
         kept = kept.dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id is null"))
 

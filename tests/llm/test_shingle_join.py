@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from creditlens.llm.shingle_join import index_keys, link_documents
+from creditlens.llm.shingle_join import index_keys, keep_one_of_each_group, link_documents
 
 SCHEMA = "doc_id long, text string, node string, key string"
 
@@ -91,3 +91,12 @@ def test_sets_at_the_threshold_share_a_key(frequent):
             continue
         keys = [set(np.concatenate(index_keys(s, counters, frequent)).tolist()) for s in (one, other)]
         assert keys[0] & keys[1]
+
+
+def test_one_of_each_group_stays(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(1, "another text of more than five words", "a"), (2, text, "b"), (3, text + " more", "c"), (4, text, "d")]
+    rows += [(5, None, "e"), (6, "", "f"), (None, text, "g"), (1, "another text of more than five words", "a")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, first string")).collect()
+    assert sorted(row.first for row in kept) == ["a", "b", "e", "f", "g"]
+    assert {len(row) for row in kept} == {3}
