@@ -229,20 +229,26 @@ def liquidation_details(raw: DataFrame, reserves: DataFrame) -> DataFrame:
     )
 
 
-def daily_asset_prices(raw: DataFrame) -> DataFrame:
-    """Observed positive USD prices per UTC event day and asset (symbol trimmed, upper-cased)."""
+def price_observations(raw: DataFrame) -> DataFrame:
+    """The positive USD prices that payloads report: ``day`` (UTC), ``asset_symbol``, ``price``, ``timestamp``, ``logId``."""
     p = F.col("_payload")
-    obs = (
+    return (
         raw.where(F.col("timestamp").isNotNull())
-        .select("timestamp", json_map("actionData").alias("_payload"))
+        .select("logId", "timestamp", json_map("actionData").alias("_payload"))
         .select(
             utc_day(epoch_time(F.col("timestamp"))).alias("day"),
             trimmed_upper(_text_or_null(p, "assetSymbol")).alias("asset_symbol"),
             _number_or_null(p, "assetPriceUSD").alias("price"),
+            "timestamp",
+            "logId",
         )
         .where((F.col("price") > 0) & ~F.isnan("price") & (F.length("asset_symbol") > 0))
     )
-    return obs.groupBy("day", "asset_symbol").agg(
+
+
+def daily_asset_prices(raw: DataFrame) -> DataFrame:
+    """Observed positive USD prices per UTC event day and asset (symbol trimmed, upper-cased)."""
+    return price_observations(raw).groupBy("day", "asset_symbol").agg(
         F.count("*").alias("observations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditlens.config import ASSET_EXPOSURE_CARD, DEFAULT_CARD
 from creditlens.functions import epoch_time
-from creditlens.operators import assets, behaviour, cards, checks, loans, reports, risk, scoring
+from creditlens.operators import assets, behaviour, cards, checks, forecast, health, links, loans, reports, risk, scoring
 from creditlens.operators import features as feat
 from creditlens.operators.prepare import prepare
 from creditlens.plans.core import materialized_features, prepared_transactions
@@ -286,17 +286,21 @@ def wallet_segments(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- risk and behaviour
 
 
-def later_liquidations(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
-    """Each wallet scored at a cut-off but the last, and whether it is ``liquidated_later``, before the next one."""
-    scored = monthly_score_history(spark, table_dir, cutoffs[:-1])
+def with_outcomes(wallets: DataFrame, raw: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
+    """Add to each wallet of a ``cutoff`` whether it is ``liquidated_later``, before the next of ``cutoffs``."""
     at = epoch_time(F.col("timestamp"))
-    rows = read_wallet_transactions(spark, table_dir).where((F.col("action") == "liquidationcall") & F.col(WALLET).isNotNull())
+    rows = raw.where((F.col("action") == "liquidationcall") & F.col(WALLET).isNotNull())
     cuts = F.array(*[F.lit(c) for c in cutoffs])
     rows = rows.where((at >= F.lit(cutoffs[0])) & (at < F.lit(cutoffs[-1])))
     fallen = rows.select(F.array_max(F.filter(cuts, lambda c: c <= at)).alias("cutoff"), WALLET).distinct()
-    joined = scored.join(fallen.withColumn("fell", F.lit(True)), ["cutoff", WALLET], "left")
-    outcomes = joined.select("cutoff", WALLET, "credit_score", F.coalesce("fell", F.lit(False)).alias("liquidated_later"))
-    return materialize(outcomes, "outcomes")
+    joined = wallets.join(fallen.withColumn("fell", F.lit(True)), ["cutoff", WALLET], "left")
+    return joined.select(*wallets.columns, F.coalesce("fell", F.lit(False)).alias("liquidated_later"))
+
+
+def later_liquidations(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+    """Each wallet scored at a cut-off but the last, and whether it is ``liquidated_later``, before the next one."""
+    scored = monthly_score_history(spark, table_dir, cutoffs[:-1])
+    return materialize(with_outcomes(scored, read_wallet_transactions(spark, table_dir), cutoffs), "outcomes")
 
 
 def score_backtest(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
@@ -317,11 +321,33 @@ def liquidation_risk(spark: SparkSession, table_dir: str, curve_path: str | None
     return risk.scored_risk(scored, curve)
 
 
+def liquidation_forecast(spark: SparkSession, table_dir: str, cutoffs: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+    """The forecast, at the last cut-off but one, of which wallets get liquidated before the last one.
+
+    The model learns from the earlier cut-offs alone. ``liquidated_later`` is what happened.
+    """
+    *earlier, now, _ = cutoffs
+    history = materialize(features_at_cutoffs(prepared_transactions(spark, table_dir), cutoffs[:-1]), "features_at_cutoffs")
+    known = materialize(with_outcomes(history, read_wallet_transactions(spark, table_dir), cutoffs), "outcomes")
+    past, current = known.where(F.col("cutoff").isin(earlier)), known.where(F.col("cutoff") == F.lit(now))
+    return forecast.liquidation_forecast(past, current)
+
+
 def loan_periods(spark: SparkSession, table_dir: str) -> DataFrame:
     """When each wallet owed each asset, how much, and whether it was liquidated meanwhile."""
     return loans.loan_periods(read_wallet_transactions(spark, table_dir))
 
 
+def collateral_health(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each owing wallet's collateral and debt in USD at the end of every day."""
+    return health.collateral_health(read_wallet_transactions(spark, table_dir), read_asset_reserves(spark, table_dir))
+
+
+def linked_wallets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of wallets and liquidators that shared transactions, directly or through others."""
+    return links.linked_wallets(read_wallet_transactions(spark, table_dir))
+
+
 def bot_signals(spark: SparkSession, table_dir: str) -> DataFrame:
     """How machine-like the timing of each wallet is."""
     return behaviour.bot_signals(read_wallet_transactions(spark, table_dir))
