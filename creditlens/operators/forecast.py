@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.config import COUNT_COLUMNS, USD_COLUMNS
+from creditlens.functions import finite_or_zero
 
 DAY = 86_400
 
@@ -16,7 +17,8 @@ DAY = 86_400
 def traits(wallets: DataFrame) -> DataFrame:
     """``wallets`` with a vector ``traits`` of what each had done by its ``cutoff``.
 
-    Counts and amounts span many orders of magnitude, so they enter as logarithms.
+    Counts and amounts span many orders of magnitude, so they enter as logarithms. One that is
+    not finite, as an exported amount can be, enters as 0.
     """
     cutoff = F.unix_timestamp("cutoff")
     values = {name: F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in (*COUNT_COLUMNS, *USD_COLUMNS, "total_transactions")}
@@ -26,7 +28,7 @@ def traits(wallets: DataFrame) -> DataFrame:
         "ratio": F.col("borrow_to_repay_ratio"),
         "fell": F.col("liquidation_flag").cast("double"),
     }
-    own = {f"_{name}": value for name, value in values.items()}
+    own = {f"_{name}": finite_or_zero(value) for name, value in values.items()}
     assembler = VectorAssembler(inputCols=list(own), outputCol="traits", handleInvalid="error")
     return assembler.transform(wallets.withColumns(own)).drop(*own)
 

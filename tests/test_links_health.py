@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.operators import forecast, health, links
 from creditlens.plans import analysis
@@ -147,6 +148,15 @@ def test_forecast_learns_nothing_from_later_rows(spark, small_dir, scratch):
     assert whole.keys() == cut.keys() and all(cut[k] == pytest.approx(p, rel=1e-6) for k, p in whole.items())
 
 
+def test_forecast_on_odd_rows_and_infinite_amounts(spark, odd_dir, small_dir):
+    rows = analysis.liquidation_forecast(spark, odd_dir).collect()
+    assert rows and all(0 <= row.probability <= 1 for row in rows)
+    known = analysis.features_at_cutoffs(analysis.prepared_transactions(spark, small_dir), analysis.MONTH_STARTS[:1])
+    known = known.selectExpr("*", "liquidation_count > 0 as liquidated_later")
+    known = known.withColumn("total_deposit_usd", F.when(F.col("deposit_count") > 2, float("inf")).otherwise(F.col("total_deposit_usd")))
+    assert all(0 <= row.probability <= 1 for row in forecast.liquidation_forecast(known, known).collect())
+
+
 def test_forecast_from_one_outcome_or_no_rows(spark, small_dir):
     known = analysis.features_at_cutoffs(analysis.prepared_transactions(spark, small_dir), analysis.MONTH_STARTS[:1])
     known = known.selectExpr("*", "false as liquidated_later")
